@@ -27,3 +27,25 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if d:
         return d
     return spark.conf.get("spark.checkpoint.dir", None)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Return the checkpoint folder, creating a private one only when the session
+    names none (local runs and tests); clusters set spark.checkpoint.dir."""
+    d = checkpoint_dir(spark)
+    if not d:
+        import tempfile
+
+        d = tempfile.mkdtemp(prefix="rendezvous-ckpt-")
+        spark.sparkContext.setCheckpointDir(d)
+    elif not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(d)
+    return spark.sparkContext.getCheckpointDir() or d
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for tables a run writes, under the shared checkpoint folder."""
+    import uuid
+
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{base}/tables/{name}-{uuid.uuid4().hex[:12]}"
