@@ -21,6 +21,7 @@ from ..functions.geo import MPS_TO_KNOTS, circular_mean_degrees, haversine_km
 from ..functions.ids import raw_encounter_id
 from ..functions.timeutil import MICROS_PER_SECOND, in_date_range, micros
 from ..params import CreateParams
+from ..session import ensure_checkpoint_dir
 from .proximity import nearest_neighbors, proximity_pairs
 
 
@@ -30,10 +31,19 @@ def number_rows(resampled: DataFrame) -> DataFrame:
     return resampled.withColumn("rn", F.row_number().over(w))
 
 
-def neighbour_table(resampled: DataFrame, params: CreateParams) -> DataFrame:
+def neighbour_table(resampled: DataFrame, params: CreateParams, materialize: bool = True) -> DataFrame:
     """The k nearest neighbours of every numbered resampled row, carrying what the
-    runs need from both sides."""
+    runs need from both sides.
+
+    Both sides of the spatial self-join read the numbered resampled rows, so they
+    are checkpointed once to the cluster's checkpoint folder (keeping their
+    (id, day) partitioning) instead of being resampled twice; this also cuts the
+    lineage back to the raw positions.
+    """
     numbered = number_rows(resampled)
+    if materialize:
+        ensure_checkpoint_dir(numbered.sparkSession)
+        numbered = numbered.checkpoint()
     pairs = proximity_pairs(numbered, params.neighbour_km, carry=["rn", "speed", "point_density"])
     return nearest_neighbors(pairs, params.max_tracked_distances)
 

@@ -223,20 +223,51 @@ def with_merged_ids(merged: DataFrame, prefix: str = "") -> DataFrame:
     return merged.withColumn("encounter_id", merged_encounter_id(prefix)).select(*ENCOUNTER_COLUMNS)
 
 
-def merge_encounters(
+def prepare_raw(
     raw: DataFrame,
     segment_map: DataFrame,
     spatial_measures: DataFrame,
     bad_segments: DataFrame | None = None,
     params: MergeParams = MergeParams(),
 ) -> DataFrame:
-    """The merge as one lazy plan: raw encounters (without ids) to merged encounters."""
+    """Raw encounters ready to merge: bad segments dropped, vessel ids attached,
+    near-port and on-land ones dropped."""
     df = raw
     if bad_segments is not None:
         df = exclude_bad_segments(df, bad_segments)
     df = attach_vessel_ids(df, segment_map)
     df = attach_spatial_measures(df, spatial_measures, params.normalized_gridcode)
-    df = filter_port_shore(df, params.min_distance_from_port_m)
-    merged = merge_raw_intervals(df, params.min_hours_between_encounters)
-    merged = filter_min_duration(merged, params.min_encounter_time_minutes)
-    return with_merged_ids(merged)
+    return filter_port_shore(df, params.min_distance_from_port_m)
+
+
+def merge_prepared(prepared: DataFrame, params: MergeParams = MergeParams()) -> DataFrame:
+    merged = merge_raw_intervals(prepared, params.min_hours_between_encounters)
+    return with_merged_ids(filter_min_duration(merged, params.min_encounter_time_minutes))
+
+
+def merge_encounters(
+    raw: DataFrame,
+    segment_map: DataFrame,
+    spatial_measures: DataFrame,
+    bad_segments: DataFrame | None = None,
+    params: MergeParams = MergeParams(),
+) -> DataFrame:
+    """The merge as one lazy plan: raw encounters (without ids) to merged encounters."""
+    return merge_prepared(prepare_raw(raw, segment_map, spatial_measures, bad_segments, params), params)
+
+
+def pair_keys(prepared: DataFrame) -> DataFrame:
+    """Distinct unordered vessel pairs of prepared raw encounters, as (vessel_1_id, vessel_2_id)."""
+    return prepared.where(F.col("vessel_1_id").isNotNull() & F.col("vessel_2_id").isNotNull()).select(
+        F.least("vessel_1_id", "vessel_2_id").alias("vessel_1_id"),
+        F.greatest("vessel_1_id", "vessel_2_id").alias("vessel_2_id"),
+    ).distinct()
+
+
+def rows_of_pairs(prepared: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Prepared rows whose unordered vessel pair is listed."""
+    keyed = prepared.withColumn("_k1", F.least("vessel_1_id", "vessel_2_id")).withColumn(
+        "_k2", F.greatest("vessel_1_id", "vessel_2_id")
+    )
+    p = pairs.select(F.col("vessel_1_id").alias("_k1"), F.col("vessel_2_id").alias("_k2"))
+    return keyed.join(p, ["_k1", "_k2"], "left_semi").drop("_k1", "_k2")

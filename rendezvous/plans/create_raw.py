@@ -99,6 +99,27 @@ def run_create_raw(
         raw_store.set_table_metadata(spark, raw_table, DESCRIPTION, _parameters(sources, start, end, params), labels)
 
 
+def _days_with_rows(spark: SparkSession, sources: list[str], raw_table: str, start, end) -> set:
+    """UTC days in start..end with position rows in any feed or rows in the raw table
+    (a small distinct over the day column)."""
+    from pyspark.sql import functions as F
+
+    from ..functions.timeutil import in_date_range, utc_day
+
+    days = None
+    for spec in sources:
+        _, path = parse_source(spec)
+        d = read_positions(spark, path).where(in_date_range("timestamp", start, end)).select(
+            utc_day("timestamp").alias("day")
+        )
+        days = d if days is None else days.unionByName(d)
+    if raw_store.table_exists(spark, raw_table):
+        days = days.unionByName(
+            raw_store.scan_range(spark, raw_table, start, end).select(utc_day("start_time").alias("day"))
+        )
+    return {r.day for r in days.distinct().collect()}
+
+
 def run_backfill(
     spark: SparkSession,
     sources: Iterable[str],
@@ -121,12 +142,16 @@ def run_backfill(
     done = raw_store.completed_days(spark, raw_table)
     run_id = uuid.uuid4().hex
     processed = []
+    # One pass finds the days that have input or stored rows; a day with neither has
+    # nothing to compute or remove and is only logged.
+    busy = _days_with_rows(spark, sources, raw_table, start, end)
     for day in days_between(start, end):
         if day in done:
             continue
         if stop_after is not None and len(processed) >= stop_after:
             return processed
-        run_create_raw(spark, sources, raw_table, day, day, params, record_metadata=False)
+        if day in busy:
+            run_create_raw(spark, sources, raw_table, day, day, params, record_metadata=False)
         raw_store.record_completed_day(spark, raw_table, day, run_id)
         processed.append(day)
     if set(days_between(start, end)) <= raw_store.completed_days(spark, raw_table):
