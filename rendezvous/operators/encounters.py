@@ -31,6 +31,13 @@ def number_rows(resampled: DataFrame) -> DataFrame:
     return resampled.withColumn("rn", F.row_number().over(w))
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise a table that later steps read more than once (reliable checkpoint
+    in the cluster's checkpoint folder, partitioning kept)."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def neighbour_table(resampled: DataFrame, params: CreateParams, materialize: bool = True) -> DataFrame:
     """The k nearest neighbours of every numbered resampled row, carrying what the
     runs need from both sides.
@@ -42,8 +49,7 @@ def neighbour_table(resampled: DataFrame, params: CreateParams, materialize: boo
     """
     numbered = number_rows(resampled)
     if materialize:
-        ensure_checkpoint_dir(numbered.sparkSession)
-        numbered = numbered.checkpoint()
+        numbered = checkpointed(numbered)
     pairs = proximity_pairs(numbered, params.neighbour_km, carry=["rn", "speed", "point_density"])
     return nearest_neighbors(pairs, params.max_tracked_distances)
 

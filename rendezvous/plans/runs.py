@@ -188,7 +188,8 @@ def spatial_block_candidates(spark, sf_dir):
 
 
 def proximity_pairs(spark, sf_dir):
-    return _pairs(_resampled(spark, sf_dir), CREATE.neighbour_km).select("timestamp", "id_1", "id_2", "distance_km")
+    rs = enc.checkpointed(_resampled(spark, sf_dir))
+    return _pairs(rs, CREATE.neighbour_km).select("timestamp", "id_1", "id_2", "distance_km")
 
 
 def nearest_neighbors(spark, sf_dir):
