@@ -132,23 +132,25 @@ def _grid(
     t, t0, rn = F.col("t"), F.col("t0"), F.col("rn")
     midnight = floor_div(t, MICROS_PER_DAY) * MICROS_PER_DAY
 
-    def ticks(lo, hi, kind, cond):
-        seq = F.sequence(lo, hi, F.lit(inc))
-        return F.when(cond & (lo <= hi), F.transform(seq, lambda x: F.struct(x.alias("tick"), F.lit(kind).alias("kind"))))
+    def ticks(lo, hi, cond):
+        return F.when(cond & (lo <= hi), F.sequence(lo, hi, F.lit(inc)))
 
-    empty = F.array().cast("array<struct<tick:bigint,kind:int>>")
+    empty = F.array().cast("array<bigint>")
     parts = []
     if interpolate:
         lo = F.when(rn == 2, ceil_div(t0, inc) * inc).otherwise(floor_div(t0, inc) * inc + inc)
-        parts.append(ticks(lo, floor_div(t, inc) * inc, 0, t0.isNotNull() & ((t - t0) < gap)))
+        parts.append(ticks(lo, floor_div(t, inc) * inc, t0.isNotNull() & ((t - t0) < gap)))
     if p.extrapolate and before:
         lo = ceil_div(F.greatest(midnight, t - gap), inc) * inc
-        parts.append(ticks(lo, ceil_div(t, inc) * inc - inc, 1, rn == 1))
+        parts.append(ticks(lo, ceil_div(t, inc) * inc - inc, rn == 1))
     if p.extrapolate and after:
         hi = floor_div(F.least(midnight + (MICROS_PER_DAY - 1), t + gap), inc) * inc
-        parts.append(ticks(floor_div(t, inc) * inc + inc, hi, 2, F.col("is_last")))
+        parts.append(ticks(floor_div(t, inc) * inc + inc, hi, F.col("is_last")))
     all_ticks = F.concat(*[F.coalesce(x, empty) for x in parts]) if parts else empty
-    out = df.select("*", F.explode(all_ticks).alias("g")).select("*", "g.tick", "g.kind").drop("g")
+    out = df.select("*", F.explode(all_ticks).alias("tick"))
+    # A tick after this fix is dead reckoned forward; before the day's first fix,
+    # backward; otherwise it lies between the previous fix and this one.
+    out = out.withColumn("kind", F.when(F.col("tick") > t, 2).when(rn == 1, 1).otherwise(0))
 
     tick, kind = F.col("tick"), F.col("kind")
     inc_s = float(p.increment_s)
