@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import circular_mean_degrees, gridcode_normalized, gridcode_raw
 from ..functions.ids import merged_encounter_id
-from ..functions.timeutil import MICROS_PER_SECOND, micros
+from ..functions.timeutil import MICROS_PER_DAY, MICROS_PER_SECOND, floor_div, micros
 from ..params import MergeParams
 from ..schemas import ENCOUNTER_COLUMNS
 
@@ -129,6 +129,12 @@ def _sessions(df: DataFrame, min_hours: float) -> DataFrame:
     using the ids as they come; a row opens a session when its start is at least
     min_hours after the latest end of all earlier rows of the pair. Adds the
     swapped side columns (prefixed with `_`), the ordering key `_ord` and `session`.
+
+    The running maximum and the running count of session starts are prefix scans
+    over the pair's rows. They are computed in two levels so that a pair with a
+    long or crowded history is not one task: within each (pair, UTC day of start)
+    by a window, and across the days of a pair by a window over one summary row
+    per day. Days follow the row order because start_time leads it.
     """
     df = _swap_columns(df.where(F.col("vessel_1_id").isNotNull() & F.col("vessel_2_id").isNotNull()))
     order = [
@@ -139,26 +145,47 @@ def _sessions(df: DataFrame, min_hours: float) -> DataFrame:
         "vessel_2_id",
         "vessel_2_seg_id",
     ]
-    w = Window.partitionBy("_vessel_1_id", "_vessel_2_id").orderBy(*order)
-    prior_end = F.max(micros("end_time")).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    pair = ["_vessel_1_id", "_vessel_2_id"]
+    bucket = pair + ["_day"]
+    end_us, start_us = micros("end_time"), micros("start_time")
+    df = df.withColumn("_day", floor_div(start_us, MICROS_PER_DAY)).withColumn("_ord", F.struct(*order))
+    in_day = Window.partitionBy(*bucket).orderBy(*order)
+    earlier = in_day.rowsBetween(Window.unboundedPreceding, -1)
+    df = df.withColumn("_end_in_day", F.max(end_us).over(earlier))
+
+    # Latest end over all earlier days of the pair.
+    days = df.groupBy(*bucket).agg(F.max(end_us).alias("_day_end"))
+    over_days = Window.partitionBy(*pair).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(*bucket, F.max("_day_end").over(over_days).alias("_end_before_day"))
+    df = df.join(days, bucket, "left")
+
+    prior_end = F.greatest(F.col("_end_before_day"), F.col("_end_in_day"))
     gap_us = int(round(min_hours * 3600 * MICROS_PER_SECOND))
-    opens = prior_end.isNull() | ((micros("start_time") - prior_end) >= F.lit(gap_us))
-    df = df.withColumn("_opens", opens.cast("int")).withColumn("_ord", F.struct(*order))
-    return df.withColumn("session", F.sum("_opens").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    opens = prior_end.isNull() | ((start_us - prior_end) >= F.lit(gap_us))
+    df = df.withColumn("_opens", opens.cast("long"))
+    df = df.withColumn("_opens_in_day", F.sum("_opens").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+
+    # Session starts in all earlier days of the pair.
+    counts = df.groupBy(*bucket).agg(F.sum("_opens").alias("_day_opens"))
+    counts = counts.select(*bucket, F.coalesce(F.sum("_day_opens").over(over_days), F.lit(0)).alias("_opens_before_day"))
+    df = df.join(counts, bucket, "left")
+    df = df.withColumn("session", F.col("_opens_before_day") + F.col("_opens_in_day"))
+    return df.drop("_end_in_day", "_end_before_day", "_opens_in_day", "_opens_before_day", "_day")
 
 
 def sessionize_encounters(df: DataFrame, min_hours: float = 4.0) -> DataFrame:
     s = _sessions(df, min_hours)
-    ws = Window.partitionBy("_vessel_1_id", "_vessel_2_id", "session")
-    return s.select(
+    key = ["_vessel_1_id", "_vessel_2_id", "session"]
+    bounds = s.groupBy(*key).agg(F.min("start_time").alias("session_start"), F.max("end_time").alias("session_end"))
+    return s.join(bounds, key).select(
         F.col("_vessel_1_id").alias("vessel_1_id"),
         F.col("_vessel_2_id").alias("vessel_2_id"),
         F.col("_vessel_1_seg_id").alias("vessel_1_seg_id"),
         F.col("_vessel_2_seg_id").alias("vessel_2_seg_id"),
         "start_time",
         "end_time",
-        F.min("start_time").over(ws).alias("session_start"),
-        F.max("end_time").over(ws).alias("session_end"),
+        "session_start",
+        "session_end",
     )
 
 

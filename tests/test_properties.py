@@ -184,3 +184,26 @@ def test_sparse_mask_equals_dense(spark):
     dn = {r.msg_id: r.on_land for r in masks.dense_mask_lookup(p, cdf, 6, 12).collect()}
     assert s == dn
     assert s["edge1"] is None and s["edge2"] is None and s["na"] is None
+
+
+def test_two_level_sessions_match_a_sequential_scan(spark):
+    # Made-up intervals of one vessel pair over several days, overlapping and apart.
+    rnd = random.Random(11)
+    base = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    rows = []
+    for i in range(120):
+        start = base + dt.timedelta(minutes=rnd.randrange(0, 20 * 24 * 60, 10))
+        rows.append(_raw_row(f"s{i % 7}", f"t{i % 5}", start, minutes=rnd.choice([60, 120, 300, 600])))
+    raw = spark.createDataFrame(rows, schemas.RAW_ENCOUNTERS).drop("encounter_id")
+    raw = raw.withColumn("vessel_1_id", F.lit("p")).withColumn("vessel_2_id", F.lit("q"))
+    got = merging.sessionize_encounters(raw, 4.0).collect()
+    ordered = sorted(rows, key=lambda r: (r[1], r[2], "p", r[11], "q", r[13]))
+    want, latest, start = {}, None, None
+    for r in ordered:
+        if latest is None or (r[1] - latest) >= dt.timedelta(hours=4):
+            start = r[1]
+        want[(r[11], r[13], r[1])] = start
+        latest = r[2] if latest is None else max(latest, r[2])
+    have = {(g.vessel_1_seg_id, g.vessel_2_seg_id, g.start_time): g.session_start for g in got}
+    assert {(a, b, c.replace(tzinfo=None)): v.replace(tzinfo=None) for (a, b, c), v in want.items()} == have
+    assert len(set(have.values())) > 5
