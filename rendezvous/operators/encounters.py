@@ -87,7 +87,7 @@ def implied_speed(adjacency: DataFrame) -> DataFrame:
 
 def _rounded_count(density: str) -> F.Column:
     # Densities carry two decimals; summing whole hundredths makes the total independent
-    # of row order, then it is rounded half to even like the original counts.
+    # of row order, then it is rounded half to even.
     hundredths = F.sum(F.round(F.col(density) * 100).cast("long"))
     return F.bround(hundredths / F.lit(100.0), 0).cast("long")
 

@@ -75,6 +75,11 @@ def filter_ssvid(positions: DataFrame, watchlist: DataFrame | Iterable[str]) ->
     return positions.where(F.col("ssvid").isin(list(watchlist)))
 
 
+def read_ssvid_file(spark: SparkSession, path: str) -> DataFrame:
+    """A transmitter list stored as text, one ssvid per line (kept exactly as written)."""
+    return spark.read.text(path).select(F.col("value").alias("ssvid")).where(F.col("ssvid") != "")
+
+
 def scan_positions_filtered(
     spark: SparkSession, path: str, start, end, watchlist: DataFrame | None = None, prefix: str = ""
 ) -> DataFrame:
