@@ -24,10 +24,10 @@ def _hav(a_lat, a_lon, b_lat, b_lon):
     )
 
 
-def _fixes(table="positions", prefix=""):
+def _fixes(table="positions", prefix="", extra=""):
     idexpr = f"'{prefix}' || seg_id" if prefix else "seg_id"
     return f"""SELECT {idexpr} AS id, make_timestamp((epoch_us(timestamp) // 1000) * 1000) AS timestamp,
-        lat, lon, speed, course FROM {table} WHERE {_IN_RANGE}"""
+        lat, lon, speed, course FROM {table} WHERE {_IN_RANGE} {extra}"""
 
 
 def _pmod360(x):
@@ -38,8 +38,9 @@ def _wrap_lon(x):
     return _pmod360(x)
 
 
-# CTE chain from positions to clean fixes (columns id, timestamp, lat, lon, speed, course, t, dayn).
-CLEAN_CTES = f"""fixes AS ({_fixes()}),
+def _clean_ctes(fixes_sql: str) -> str:
+    """CTE chain from fixes to clean fixes (columns id, timestamp, lat, lon, speed, course, t, dayn)."""
+    return f"""fixes AS ({fixes_sql}),
 dedup AS (
     SELECT id, timestamp, median(lat) AS lat, median(lon) AS lon, median(speed) AS speed,
         atan2(median(sin(radians(course))), median(cos(radians(course)))) AS course
@@ -50,6 +51,9 @@ clean AS (
     FROM dedup WHERE speed IS NOT NULL AND (course IS NOT NULL OR speed <= 0.35))"""
 
 
+CLEAN_CTES = _clean_ctes(_fixes())
+
+
 def _resample_ctes(interp=True, before=True, after=True, true_course=False, wrap=False, src="clean"):
     """CTEs `seq` and `resampled` (id, dayn, tick, timestamp, lat, lon, speed, point_density)."""
     fl = lambda x: f"(({x}) // {_INC}) * {_INC}"
@@ -128,10 +132,14 @@ RAW_COLUMNS = """encounter_id, start_time, end_time, mean_latitude, mean_longitu
     median_speed_knots, start_lat, start_lon, end_lat, end_lon, vessel_1_seg_id, vessel_1_point_count,
     vessel_2_seg_id, vessel_2_point_count"""
 
-_RAW_CHAIN = f"WITH {CLEAN_CTES},\n{RESAMPLE_CTES},\n{NEIGHBOUR_CTES},\n{RUN_CTES}"
+def _raw_chain(fixes_sql: str) -> str:
+    return f"WITH {_clean_ctes(fixes_sql)},\n{RESAMPLE_CTES},\n{NEIGHBOUR_CTES},\n{RUN_CTES}"
+
 
+_RAW_CHAIN = _raw_chain(_fixes())
 
-def _merge_ctes(normalized=False):
+
+def _merge_ctes(normalized=False, segment_map="segment_map"):
     code = "printf('lon:%+07.2f_lat:%+07.2f', mean_longitude, mean_latitude)"
     if normalized:
         code = (
@@ -144,7 +152,7 @@ def _merge_ctes(normalized=False):
       AND vessel_2_seg_id NOT IN (SELECT seg_id FROM bad_segments WHERE seg_id IS NOT NULL)),
 mapped AS (
     SELECT r.*, m1.vessel_id AS vessel_1_id, m2.vessel_id AS vessel_2_id
-    FROM nobad r JOIN segment_map m1 ON r.vessel_1_seg_id = m1.seg_id JOIN segment_map m2 ON r.vessel_2_seg_id = m2.seg_id),
+    FROM nobad r JOIN {segment_map} m1 ON r.vessel_1_seg_id = m1.seg_id JOIN {segment_map} m2 ON r.vessel_2_seg_id = m2.seg_id),
 measured AS (
     SELECT m.*, s.distance_from_shore_m, s.distance_from_port_m
     FROM mapped m JOIN spatial_measures s ON s.gridcode = {code}),
@@ -433,6 +441,84 @@ FROM cell LEFT JOIN elevation_cells e ON e.row = cell.r AND e.col = cell.c"""
 DENSE_MASK_LOOKUP = _DENSE
 SPARSE_MASK_LOOKUP = _DENSE
 
+_TWO_FEEDS = f"{_fixes('positions', 'main:')} UNION ALL {_fixes('positions_alt', 'alt:')}"
+_TWO_MAPS = "(SELECT 'main:' || seg_id AS seg_id, vessel_id FROM segment_map UNION ALL SELECT 'alt:' || seg_id, vessel_id FROM segment_map_alt)"
+
+CREATE_RAW_ENCOUNTERS_TWO_FEEDS = f"{_raw_chain(_TWO_FEEDS)}\nSELECT {RAW_COLUMNS} FROM raw"
+
+MERGE_ENCOUNTERS_TWO_FEEDS = f"{_raw_chain(_TWO_FEEDS)},\n{_merge_ctes(segment_map=_TWO_MAPS)}\nSELECT {ENCOUNTER_COLUMNS} FROM final"
+
+CREATE_RAW_ENCOUNTERS_WATCHLIST = f"{_raw_chain(FILTER_SSVID_WATCHLIST)}\nSELECT {RAW_COLUMNS} FROM raw"
+
+_RERUN_DAYS = "start_time >= TIMESTAMP '2024-03-02' AND start_time < TIMESTAMP '2024-03-04'"
+_EARLY = _fixes(extra="AND ingest_time < TIMESTAMPTZ '2024-03-05 00:00:00+00'")
+
+REPLACE_RAW_DATE_RANGE = f"""SELECT * FROM ({_raw_chain(_EARLY)} SELECT {RAW_COLUMNS} FROM raw) WHERE NOT ({_RERUN_DAYS})
+UNION ALL
+SELECT * FROM ({_RAW_CHAIN} SELECT {RAW_COLUMNS} FROM raw) WHERE {_RERUN_DAYS}"""
+
+SCAN_DATE_SHARDS = f"""WITH {CLEAN_CTES},\n{RESAMPLE_CTES}
+SELECT {_RESAMPLED_COLS} FROM resampled
+WHERE timestamp >= TIMESTAMP '2024-03-02' AND timestamp < TIMESTAMP '2024-03-04'"""
+
+GRIDCODE_NORMALIZED = f"""{_RAW_CHAIN}
+SELECT encounter_id, replace(replace(printf('lon:%+07.2f_lat:%+07.2f', round_even(mean_longitude, 2),
+    round_even(least(greatest(mean_latitude, -89.99), 89.99), 2)), '-000.00', '+000.00'), '+180.00', '-180.00') AS gridcode
+FROM raw"""
+
+_FIX_STRUCT = "{'timestamp': timestamp, 'lat': lat, 'lon': lon, 'speed': speed, 'course': course}"
+
+GROUP_TRACKS = f"""WITH {CLEAN_CTES}
+SELECT id, make_date(1970, 1, 1) + dayn::INTEGER AS day, count(*) AS n_fixes,
+    list({_FIX_STRUCT} ORDER BY timestamp) AS fixes
+FROM clean GROUP BY id, dayn"""
+
+GROUP_TRACKS_ALL_TIME = f"""WITH {CLEAN_CTES}
+SELECT id, min(timestamp) AS first_time, max(timestamp) AS last_time, count(*) AS n_fixes,
+    list({_FIX_STRUCT} ORDER BY timestamp) AS fixes
+FROM clean GROUP BY id"""
+
+ANNOTATE_ADJACENCY = f"""{_NEIGHBOUR_CHAIN},
+lists AS (
+    SELECT id_1, tick,
+        list({{'id': id_2, 'timestamp': timestamp, 'lat': lat_2, 'lon': lon_2, 'speed': speed_2, 'point_density': pd_2}}
+             ORDER BY rank) AS closest_neighbors,
+        list(distance_km ORDER BY rank) AS closest_distances
+    FROM nn GROUP BY id_1, tick)
+SELECT r.id, r.timestamp, r.lat, r.lon, r.speed, r.point_density,
+    coalesce(l.closest_neighbors, []) AS closest_neighbors, coalesce(l.closest_distances, []) AS closest_distances
+FROM resampled r LEFT JOIN lists l ON l.id_1 = r.id AND l.tick = r.tick"""
+
+ENCOUNTERS_ON_LAND = f"""{_MERGE_CHAIN},
+dims AS (SELECT max(row) + 1 AS n_lat, max(col) + 1 AS n_lon FROM elevation_cells),
+cell AS (SELECT encounter_id, floor((90.0 - mean_latitude) / (180.0 / n_lat))::BIGINT AS r,
+    floor((mean_longitude + 180.0) / (360.0 / n_lon))::BIGINT AS c, n_lat, n_lon FROM final, dims)
+SELECT encounter_id, e.value AS elevation_m, e.value > 0.5 AS on_land
+FROM cell LEFT JOIN elevation_cells e ON e.row = cell.r AND e.col = cell.c
+    AND r BETWEEN 0 AND n_lat - 1 AND c BETWEEN 0 AND n_lon - 1"""
+
+# Streaming: a row is late when the greatest event time among rows that arrived strictly
+# earlier, minus two hours, has reached the end of the row's UTC day.
+_SEEN = f"""(SELECT *, max(epoch_us(timestamp)) OVER (ORDER BY ingest_time
+        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS seen_us FROM positions)"""
+_LATE = f"(seen_us IS NOT NULL AND seen_us - 7200000000 >= (epoch_us(timestamp) // {_DAY} + 1) * {_DAY})"
+_ON_TIME = f"(SELECT * FROM {_SEEN} WHERE NOT {_LATE}) AS on_time"
+_ON_TIME_FIXES = _fixes(_ON_TIME)
+
+STREAMING_DEDUPE_POSITIONS = f"WITH {_clean_ctes(_ON_TIME_FIXES)} SELECT id, timestamp, lat, lon, speed, course FROM dedup"
+
+STREAMING_RESAMPLE_TRACKS = f"WITH {_clean_ctes(_ON_TIME_FIXES)},\n{RESAMPLE_CTES}\nSELECT {_RESAMPLED_COLS} FROM resampled"
+
+STREAMING_NEIGHBOR_COUNTS = f"""WITH {_clean_ctes(_ON_TIME_FIXES)},\n{RESAMPLE_CTES},\n{NEIGHBOUR_CTES}
+SELECT r.id, r.timestamp, coalesce(c.n, 0)::INTEGER AS neighbor_count
+FROM resampled r LEFT JOIN (SELECT id_1, tick, count(*) AS n FROM nn GROUP BY ALL) c ON c.id_1 = r.id AND c.tick = r.tick"""
+
+STREAMING_RAW_ENCOUNTERS = f"{_raw_chain(_ON_TIME_FIXES)}\nSELECT {RAW_COLUMNS} FROM raw"
+
+STREAMING_POSITION_QUARANTINE = f"""{QUARANTINE_BAD_POSITIONS}
+UNION
+SELECT DISTINCT msg_id, 'late' AS reason, seg_id, make_timestamp(epoch_us(timestamp)) AS timestamp FROM {_SEEN} WHERE {_LATE}"""
+
 APPROX_NOTE = "approximate queries are checked by their error bounds, not by SQL"
 
 ORACLES: dict[str, str] = {
@@ -465,7 +551,6 @@ ORACLES: dict[str, str] = {
     "raw_encounter_ids": RAW_ENCOUNTER_IDS,
     "validate_raw_encounters": CREATE_RAW_ENCOUNTERS,
     "create_raw_encounters": CREATE_RAW_ENCOUNTERS,
-    "replace_raw_date_range": None,
     "resume_raw_backfill": CREATE_RAW_ENCOUNTERS,
     "write_raw_partitioned": WRITE_RAW_PARTITIONED,
     "scan_raw_encounters": SCAN_RAW_ENCOUNTERS,
@@ -496,5 +581,21 @@ ORACLES: dict[str, str] = {
     "sparsify_land_mask": SPARSIFY_LAND_MASK,
     "dense_mask_lookup": DENSE_MASK_LOOKUP,
     "sparse_mask_lookup": SPARSE_MASK_LOOKUP,
+    "create_raw_encounters_two_feeds": CREATE_RAW_ENCOUNTERS_TWO_FEEDS,
+    "merge_encounters_two_feeds": MERGE_ENCOUNTERS_TWO_FEEDS,
+    "create_raw_encounters_watchlist": CREATE_RAW_ENCOUNTERS_WATCHLIST,
+    "replace_raw_date_range": REPLACE_RAW_DATE_RANGE,
+    "scan_date_shards": SCAN_DATE_SHARDS,
+    "gridcode_normalized": GRIDCODE_NORMALIZED,
+    "group_tracks": GROUP_TRACKS,
+    "group_tracks_all_time": GROUP_TRACKS_ALL_TIME,
+    "annotate_adjacency": ANNOTATE_ADJACENCY,
+    "encounters_on_land": ENCOUNTERS_ON_LAND,
+    "streaming_dedupe_positions": STREAMING_DEDUPE_POSITIONS,
+    "streaming_resample_tracks": STREAMING_RESAMPLE_TRACKS,
+    "streaming_neighbor_counts": STREAMING_NEIGHBOR_COUNTS,
+    "streaming_raw_encounters": STREAMING_RAW_ENCOUNTERS,
+    "streaming_merge_upsert": MERGE_ENCOUNTERS,
+    "streaming_position_quarantine": STREAMING_POSITION_QUARANTINE,
 }
 ORACLES = {k: v for k, v in ORACLES.items() if v}
