@@ -102,8 +102,6 @@ def run_create_raw(
 def _days_with_rows(spark: SparkSession, sources: list[str], raw_table: str, start, end) -> set:
     """UTC days in start..end with position rows in any feed or rows in the raw table
     (a small distinct over the day column)."""
-    from pyspark.sql import functions as F
-
     from ..functions.timeutil import in_date_range, utc_day
 
     days = None

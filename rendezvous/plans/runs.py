@@ -16,22 +16,21 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.geo import gridcode_normalized, gridcode_raw
-from ..functions.timeutil import in_date_range, utc_start
+from ..functions.timeutil import in_date_range
 from ..operators import encounters as enc
 from ..operators import masks, merging, networks, reports, track_stats, tracks
 from ..operators.proximity import annotate_adjacency as _annotate
-from ..operators.proximity import nearest_neighbors as _nearest
 from ..operators.proximity import neighbor_counts as _neighbor_counts
 from ..operators.proximity import proximity_pairs as _pairs
 from ..operators.proximity import spatial_block_candidates as _blocks
 from ..operators.validation import quarantine_bad_positions as _quarantine
 from ..operators.validation import validate_schema
 from ..params import CreateParams, MergeParams, ResampleParams
-from ..schemas import RAW_ENCOUNTERS
+from ..schemas import ENCOUNTERS, RAW_ENCOUNTERS, RESAMPLED
 from ..session import configure, work_dir
 from ..sources import raw_store
 from ..sources.positions import positions_as_fixes, read_positions, scan_positions_filtered
@@ -307,8 +306,6 @@ def scan_date_shards(spark, sf_dir):
     spark = _spark(spark)
     path = work_dir(spark, "resampled_shards")
     raw_store.write_date_shards(_resampled(spark, sf_dir).drop("day"), path)
-    from ..schemas import RESAMPLED
-
     return raw_store.read_date_shards(spark, path, RESAMPLED, "2024-03-02", "2024-03-03")
 
 
@@ -413,13 +410,7 @@ def _merge_job(spark, sf_dir, sources=None, maps=None, params=MERGE, name="merge
         params=params,
         labels={"purpose": "encounters"},
     )
-    return raw_store.read_table(spark, sink, merge_schema()).drop("month")
-
-
-def merge_schema():
-    from ..schemas import ENCOUNTERS
-
-    return ENCOUNTERS
+    return raw_store.read_table(spark, sink, ENCOUNTERS).drop("month")
 
 
 def merge_encounters(spark, sf_dir):
