@@ -115,9 +115,12 @@ class DayClosingStream:
         """End of stream: close every remaining day."""
         self._close_ready(None, everything=True)
 
-    def run(self, stream: DataFrame, checkpoint: str) -> None:
-        """Run a streaming DataFrame of position messages to completion (available data)."""
+    def run(self, stream: DataFrame, checkpoint: str, finish: bool = True) -> None:
+        """Process everything available in the stream. With finish, the stream has ended
+        and every open day is closed; without it the job only pauses and a later run on
+        the same checkpoint and state continues where it stopped."""
         q = (stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
         q.awaitTermination()
-        self.finish()
+        if finish:
+            self.finish()
