@@ -34,7 +34,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
+def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a helper folder this module created earlier in the same call."""
     fs, p = _jvm_fs(spark, path)
     fs.delete(p, True)
@@ -130,7 +130,7 @@ def replace_date_range(spark: SparkSession, new_rows: DataFrame, path: str, star
             if m not in present and path_exists(spark, f"{path.rstrip('/')}/{MONTH}={m.isoformat()}"):
                 empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{MONTH}={m.isoformat()}")
     finally:
-        _remove_own_folder(spark, staging)
+        remove_own_folder(spark, staging)
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:

@@ -1,4 +1,4 @@
-"""Small hand-made tracks with known answers (times UTC, 2011-01-01)."""
+"""Small hand-made tracks with known answers (times UTC, 2011-01-01); made up for the tests."""
 
 import datetime as dt
 

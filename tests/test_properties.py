@@ -52,6 +52,7 @@ def _fixes(spark, rows):
 
 
 def test_dedupe_medians_and_course(spark):
+    # Made-up reports of five segments at one instant.
     t = T0
     rows = [
         ("a", t, 1.0, 2.0, 1.0, 359.0), ("a", t, 3.0, 4.0, 3.0, 1.0),  # even count, courses around north
@@ -97,6 +98,7 @@ def test_validate_schema_rejects(spark):
 
 
 def _raw_row(seg1, seg2, start, minutes=90, lat=10.0, lon=20.0):
+    """A made-up raw encounter row for the tests."""
     end = start + dt.timedelta(minutes=minutes)
     return (f"id-{seg1}-{seg2}-{start:%d%H%M}", start, end, lat, lon, 0.1, 1.0, lat, lon, lat, lon, seg1, 5, seg2, 6)
 
