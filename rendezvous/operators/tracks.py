@@ -39,6 +39,12 @@ def drop_missing_coordinates(fixes: DataFrame) -> DataFrame:
     return fixes.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
 
 
+def _mid(c) -> F.Column:
+    # Exact median of one or two values (nulls ignored): the mean of the smallest and
+    # the largest, written as the interpolation an exact percentile uses.
+    return F.lit(0.5) * F.min(c) + F.lit(0.5) * F.max(c)
+
+
 def dedupe_fixes(fixes: DataFrame) -> DataFrame:
     """One fix per (id, timestamp) of exact medians.
 
@@ -46,24 +52,32 @@ def dedupe_fixes(fixes: DataFrame) -> DataFrame:
     atan2 of the medians of its sine and cosine, in radians, null when no course
     was reported. The output keeps a `day` column and is hash-partitioned on
     (id, day) so that track operators downstream do not shuffle again.
+
+    Nearly every instant has one or two reports, whose median is the mean of the
+    smallest and largest value: a plain hash aggregate. Only instants with three or
+    more reports go through the exact percentile aggregate, which buffers values.
     """
     rad = F.radians("course")
-    return (
+    rows = (
         with_day(fixes)
         .repartition("id", "day")
-        .groupBy("id", "day", "timestamp")
-        .agg(
-            F.median("lat").alias("lat"),
-            F.median("lon").alias("lon"),
-            F.median("speed").alias("speed"),
-            F.median(F.sin(rad)).alias("_sin"),
-            F.median(F.cos(rad)).alias("_cos"),
-        )
-        .withColumn(
-            "course",
-            F.when(F.col("_sin").isNotNull() & F.col("_cos").isNotNull(), F.atan2("_sin", "_cos")),
-        )
-        .drop("_sin", "_cos")
+        .withColumn("_n", F.count("*").over(Window.partitionBy("id", "day", "timestamp")))
+        .withColumn("_sin", F.sin(rad))
+        .withColumn("_cos", F.cos(rad))
+    )
+    keys = ["id", "day", "timestamp"]
+    few = rows.where(F.col("_n") <= 2).groupBy(*keys).agg(
+        _mid("lat").alias("lat"), _mid("lon").alias("lon"), _mid("speed").alias("speed"),
+        _mid("_sin").alias("_s"), _mid("_cos").alias("_c"),
+    )
+    many = rows.where(F.col("_n") >= 3).groupBy(*keys).agg(
+        F.median("lat").alias("lat"), F.median("lon").alias("lon"), F.median("speed").alias("speed"),
+        F.median("_sin").alias("_s"), F.median("_cos").alias("_c"),
+    )
+    return (
+        few.unionByName(many)
+        .withColumn("course", F.when(F.col("_s").isNotNull() & F.col("_c").isNotNull(), F.atan2("_s", "_c")))
+        .drop("_s", "_c")
     )
 
 
