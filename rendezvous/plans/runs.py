@@ -33,7 +33,13 @@ from ..params import CreateParams, MergeParams, ResampleParams
 from ..schemas import ENCOUNTERS, RAW_ENCOUNTERS, RESAMPLED
 from ..session import configure, work_dir
 from ..sources import raw_store
-from ..sources.positions import positions_as_fixes, read_positions, scan_positions_filtered
+from ..sources.positions import (
+    from_epoch_seconds,
+    positions_as_fixes,
+    read_positions,
+    scan_positions_filtered,
+    to_epoch_records,
+)
 from ..sources.tables import (
     read_bad_segments,
     read_elevation,
@@ -104,12 +110,12 @@ def clean_fixes(spark, sf_dir):
 
 def convert_epoch_records(spark, sf_dir):
     pos = read_positions(_spark(spark), table(sf_dir, "positions")).where(in_date_range("timestamp", START, END))
-    epoch_s = F.unix_millis("timestamp") / F.lit(1000.0)
-    return pos.select(
+    rec = to_epoch_records(pos)
+    return rec.select(
         "msg_id",
         F.col("seg_id").alias("id"),
-        epoch_s.alias("epoch_s"),
-        F.timestamp_millis(F.round(epoch_s * 1000.0).cast("long")).alias("back"),
+        "epoch_s",
+        from_epoch_seconds(F.col("epoch_s")).alias("back"),
         "lat",
         "lon",
         "speed",

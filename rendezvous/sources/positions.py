@@ -7,7 +7,6 @@ timestamp predicate so Parquet row groups are skipped at the scan.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -97,7 +96,3 @@ def to_epoch_records(fixes: DataFrame, ts_col: str = "timestamp") -> DataFrame:
 def from_epoch_seconds(epoch_s: Column) -> Column:
     """Timestamp whose milliseconds are epoch_s * 1000 rounded to the nearest whole number."""
     return F.timestamp_millis(F.round(epoch_s * F.lit(1000.0)).cast("long"))
-
-
-def date_literal(d) -> dt.date:
-    return d if isinstance(d, dt.date) else dt.date.fromisoformat(d)
