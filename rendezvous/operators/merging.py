@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.geo import circular_mean_degrees, gridcode_normalized, gridcode_raw
 from ..functions.ids import merged_encounter_id
-from ..functions.timeutil import MICROS_PER_DAY, MICROS_PER_SECOND, floor_div, micros
+from ..functions.timeutil import MICROS_PER_SECOND, floor_div, micros
 from ..params import MergeParams
 from ..schemas import ENCOUNTER_COLUMNS
 
@@ -122,6 +122,10 @@ def order_vessel_pair(df: DataFrame) -> DataFrame:
     )
 
 
+# Width of the first-level buckets of the session scan: one hour of start time.
+_BUCKET_US = 3600 * MICROS_PER_SECOND
+
+
 def _sessions(df: DataFrame, min_hours: float) -> DataFrame:
     """Tag each row with its pair session.
 
@@ -132,9 +136,9 @@ def _sessions(df: DataFrame, min_hours: float) -> DataFrame:
 
     The running maximum and the running count of session starts are prefix scans
     over the pair's rows. They are computed in two levels so that a pair with a
-    long or crowded history is not one task: within each (pair, UTC day of start)
-    by a window, and across the days of a pair by a window over one summary row
-    per day. Days follow the row order because start_time leads it.
+    long or crowded history is not one task: within each (pair, hour of start) by
+    a window, and across the hours of a pair by a window over one summary row per
+    hour. Hours follow the row order because start_time leads it.
     """
     df = _swap_columns(df.where(F.col("vessel_1_id").isNotNull() & F.col("vessel_2_id").isNotNull()))
     order = [
@@ -146,31 +150,31 @@ def _sessions(df: DataFrame, min_hours: float) -> DataFrame:
         "vessel_2_seg_id",
     ]
     pair = ["_vessel_1_id", "_vessel_2_id"]
-    bucket = pair + ["_day"]
+    bucket = pair + ["_hour"]
     end_us, start_us = micros("end_time"), micros("start_time")
-    df = df.withColumn("_day", floor_div(start_us, MICROS_PER_DAY)).withColumn("_ord", F.struct(*order))
-    in_day = Window.partitionBy(*bucket).orderBy(*order)
-    earlier = in_day.rowsBetween(Window.unboundedPreceding, -1)
-    df = df.withColumn("_end_in_day", F.max(end_us).over(earlier))
-
-    # Latest end over all earlier days of the pair.
-    days = df.groupBy(*bucket).agg(F.max(end_us).alias("_day_end"))
-    over_days = Window.partitionBy(*pair).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(*bucket, F.max("_day_end").over(over_days).alias("_end_before_day"))
-    df = df.join(days, bucket, "left")
-
-    prior_end = F.greatest(F.col("_end_before_day"), F.col("_end_in_day"))
+    df = df.withColumn("_hour", floor_div(start_us, _BUCKET_US)).withColumn("_ord", F.struct(*order))
+    in_hour = Window.partitionBy(*bucket).orderBy(*order)
+    earlier = in_hour.rowsBetween(Window.unboundedPreceding, -1)
+    df = df.withColumn("_end_in_hour", F.max(end_us).over(earlier))
+
+    # Latest end over all earlier hours of the pair.
+    hours = df.groupBy(*bucket).agg(F.max(end_us).alias("_hour_end"))
+    over_hours = Window.partitionBy(*pair).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select(*bucket, F.max("_hour_end").over(over_hours).alias("_end_before_hour"))
+    df = df.join(hours, bucket, "left")
+
+    prior_end = F.greatest(F.col("_end_before_hour"), F.col("_end_in_hour"))
     gap_us = int(round(min_hours * 3600 * MICROS_PER_SECOND))
     opens = prior_end.isNull() | ((start_us - prior_end) >= F.lit(gap_us))
     df = df.withColumn("_opens", opens.cast("long"))
-    df = df.withColumn("_opens_in_day", F.sum("_opens").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    df = df.withColumn("_opens_in_hour", F.sum("_opens").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)))
 
-    # Session starts in all earlier days of the pair.
-    counts = df.groupBy(*bucket).agg(F.sum("_opens").alias("_day_opens"))
-    counts = counts.select(*bucket, F.coalesce(F.sum("_day_opens").over(over_days), F.lit(0)).alias("_opens_before_day"))
+    # Session starts in all earlier hours of the pair.
+    counts = df.groupBy(*bucket).agg(F.sum("_opens").alias("_hour_opens"))
+    counts = counts.select(*bucket, F.coalesce(F.sum("_hour_opens").over(over_hours), F.lit(0)).alias("_opens_before_hour"))
     df = df.join(counts, bucket, "left")
-    df = df.withColumn("session", F.col("_opens_before_day") + F.col("_opens_in_day"))
-    return df.drop("_end_in_day", "_end_before_day", "_opens_in_day", "_opens_before_day", "_day")
+    df = df.withColumn("session", F.col("_opens_before_hour") + F.col("_opens_in_hour"))
+    return df.drop("_end_in_hour", "_end_before_hour", "_opens_in_hour", "_opens_before_hour", "_hour")
 
 
 def sessionize_encounters(df: DataFrame, min_hours: float = 4.0) -> DataFrame:
