@@ -383,6 +383,17 @@ SELECT vessel_1_id, vessel_2_id, count(*) AS n_encounters, min(start_time) AS fi
     length(list_distinct(flatten(list(list_concat(vessel_1_seg_ids, vessel_2_seg_ids))))) AS n_segments
 FROM final GROUP BY vessel_1_id, vessel_2_id"""
 
+ENCOUNTER_GAPS = f"""{_MERGE_CHAIN}
+SELECT * FROM (
+    SELECT vessel_1_id, vessel_2_id,
+        lag(end_time) OVER (PARTITION BY vessel_1_id, vessel_2_id ORDER BY start_time, end_time) AS previous_end,
+        start_time AS next_start
+    FROM final)
+WHERE previous_end IS NOT NULL"""
+
+ENCOUNTER_GAPS_WITH_HOURS = f"""SELECT *, (epoch_us(next_start) - epoch_us(previous_end)) / 3.6e9 AS gap_hours
+FROM ({ENCOUNTER_GAPS})"""
+
 SELF_ENCOUNTERS = f"""{_MERGE_CHAIN}
 SELECT encounter_id, vessel_1_id AS vessel_id, start_time, end_time, vessel_1_seg_ids, vessel_2_seg_ids
 FROM final WHERE vessel_1_id = vessel_2_id"""
@@ -573,6 +584,7 @@ ORACLES: dict[str, str] = {
     "encounter_density_grid": ENCOUNTER_DENSITY_GRID,
     "vessel_pair_history": VESSEL_PAIR_HISTORY,
     "self_encounters": SELF_ENCOUNTERS,
+    "encounter_gaps": ENCOUNTER_GAPS_WITH_HOURS,
     "unmapped_segment_encounters": UNMAPPED_SEGMENT_ENCOUNTERS,
     "quarantine_bad_positions": QUARANTINE_BAD_POSITIONS,
     "position_quality_report": POSITION_QUALITY_REPORT,

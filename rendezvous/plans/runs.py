@@ -483,6 +483,10 @@ def vessel_pair_history(spark, sf_dir):
     return reports.vessel_pair_history(_merged(spark, sf_dir))
 
 
+def encounter_gaps(spark, sf_dir):
+    return reports.encounter_gaps(_merged(spark, sf_dir))
+
+
 def self_encounters(spark, sf_dir):
     return reports.self_encounters(_merged(spark, sf_dir))
 
