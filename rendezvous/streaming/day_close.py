@@ -58,12 +58,18 @@ class DayClosingStream:
         log = self._log("_closed", "day date")
         return set() if log is None else {r.day for r in log.distinct().collect()}
 
-    def accepted(self) -> DataFrame:
-        schema = _WITH_BATCH
+    def accepted(self, day: dt.date | None = None) -> DataFrame:
+        """On-time rows, all or of one UTC day (reads only that day's partition)."""
+        schema = T.StructType(list(_WITH_BATCH.fields) + [T.StructField("day", T.DateType(), True)])
         p = f"{self.root}/accepted"
         if not path_exists(self.spark, p):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(p)
+        df = self.spark.read.schema(schema).parquet(p)
+        return df.where(F.col("day") == F.lit(day)) if day is not None else df
+
+    def open_days(self) -> set[dt.date]:
+        log = self._log("_open", "day date")
+        return set() if log is None else {r.day for r in log.distinct().collect()}
 
     def late_rows(self) -> DataFrame:
         schema = _WITH_BATCH
@@ -83,8 +89,15 @@ class DayClosingStream:
         stage = f"{self.root}/_flagged/batch_id={batch_id}"
         flagged.write.mode("overwrite").parquet(stage)
         flagged = self.spark.read.parquet(stage).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (flagged.where(~F.col("late")).drop("late", "batch_id").write.mode("overwrite")
-         .parquet(f"{self.root}/accepted/batch_id={batch_id}"))
+        on_time = flagged.where(~F.col("late")).drop("late").withColumn("day", utc_day("timestamp"))
+        # Partitioned by (day, batch): a replayed batch rewrites only its own partitions,
+        # and closing a day reads only that day.
+        (on_time.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "batch_id").parquet(f"{self.root}/accepted"))
+        days = [r.day for r in on_time.select("day").distinct().collect()]
+        if days:
+            self.spark.createDataFrame([(d,) for d in days], "day date").coalesce(1).write.mode("append").json(
+                f"{self.root}/_open")
         (flagged.where(F.col("late")).drop("late", "batch_id").write.mode("overwrite")
          .parquet(f"{self.root}/late/batch_id={batch_id}"))
         if self.on_batch is not None:
@@ -98,16 +111,14 @@ class DayClosingStream:
     def _close_ready(self, max_us: int | None, everything: bool = False) -> None:
         if max_us is None and not everything:
             return
-        acc = self.accepted()
-        days = sorted(r.day for r in acc.select(utc_day("timestamp").alias("day")).distinct().collect())
         done = self.closed_days()
-        for day in days:
+        for day in sorted(self.open_days()):
             if day in done:
                 continue
             end_us = (day - dt.date(1970, 1, 1)).days * MICROS_PER_DAY + MICROS_PER_DAY
             if everything or (max_us - self.delay_us) >= end_us:
                 if self.on_close is not None:
-                    self.on_close(day, acc.where(utc_day("timestamp") == F.lit(day)).drop("batch_id"))
+                    self.on_close(day, self.accepted(day).drop("batch_id", "day"))
                 self.spark.createDataFrame([(day,)], "day date").coalesce(1).write.mode("append").json(
                     f"{self.root}/_closed")
 
