@@ -67,8 +67,10 @@ def with_month(df: DataFrame) -> DataFrame:
 
 def _clustered(df: DataFrame) -> DataFrame:
     # Range partitioning on start_time keeps each month in contiguous, sorted files
-    # and lets a large month spread over many writer tasks.
-    return df.repartitionByRange("start_time").sortWithinPartitions("start_time")
+    # and lets a large month spread over many writer tasks. Sorting by (month,
+    # start_time) also satisfies the writer's own sort on the partition column, so
+    # files stay in start_time order.
+    return df.repartitionByRange("start_time").sortWithinPartitions(MONTH, "start_time")
 
 
 def write_partitioned(df: DataFrame, path: str, mode: str = "append") -> None:
@@ -120,7 +122,8 @@ def replace_date_range(spark: SparkSession, new_rows: DataFrame, path: str, star
         staged_back = read_table(spark, staging)
         present = {r[0] for r in staged_back.select(MONTH).distinct().collect()}
         (
-            staged_back.write.mode("overwrite")
+            staged_back.sortWithinPartitions(MONTH, "start_time")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(MONTH)
             .parquet(path)
