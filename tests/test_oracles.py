@@ -28,6 +28,10 @@ CHECKED = [
     "dense_mask_lookup",
     "sparse_mask_lookup",
     "sparsify_land_mask",
+    "group_tracks",
+    "annotate_adjacency",
+    "track_gaps",
+    "segment_day_coverage",
 ]
 
 RUN_NAMES = {"gridcode_raw": "gridcode_raw_codes"}
