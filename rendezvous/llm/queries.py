@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, near_duplicates, packing, passages, quality, token_counts, toxicity
+from . import bpe, learned_partitions, licences, near_duplicates, packing, passages, pivot_index, quality, token_counts, toxicity
 from .labelled import remainder
 
 THRESHOLD = 0.3  # a score from here on counts as label 1
@@ -78,3 +78,19 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages_cut(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the passages that another document holds already."""
     return passages.remove_repeats(read(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def approximate_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every 20th vector, the 20 nearest found by inner product."""
+    return learned_partitions.search(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def exact_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every 50th vector, the 5 largest inner products of vectors in whole 256ths."""
+    return pivot_index.search(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per licence notice in a document: its paragraph, family and probability."""
+    docs = read(spark, tables_dir, "documents")
+    return licences.scan(docs, licences.fit_model(docs))

@@ -49,16 +49,17 @@ class PieceCounter:
         return total
 
 
-def frequent_words(docs: DataFrame, table_size: int = 10_000) -> list[str]:
-    """The about `table_size` most frequent words of all texts."""
+def frequent_words(docs: DataFrame, table_size: int = 4_000, counters: int = 16_384) -> list[str]:
+    """The about `table_size` most frequent words of all texts, from sketches of `counters` counters
+    that are merged in two steps, so that no task reads the sketches of all others."""
     words = F.explode(F.split(F.regexp_replace("text", "\n", " \n"), " ")).alias("word")
-    top = docs.select(words).where("length(word) between 1 and 48").agg(
-        F.expr(f"approx_top_k(word, {table_size}, {10 * table_size})").alias("top")
-    )
+    parts = docs.select(words, F.pmod(F.spark_partition_id(), F.lit(256)).alias("part")).where("length(word) between 1 and 48")
+    sketches = parts.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(word, {counters})").alias("sketch"))
+    top = sketches.agg(F.expr("approx_top_k_combine(sketch)").alias("sketch")).select(F.expr(f"approx_top_k_estimate(sketch, {table_size})").alias("top"))
     return [r["item"] for r in top.first()["top"] or []]
 
 
-def count_tokens(docs: DataFrame, model_path: str, table_size: int = 10_000) -> DataFrame:
+def count_tokens(docs: DataFrame, model_path: str, table_size: int = 4_000) -> DataFrame:
     """(doc_id, text) -> (doc_id, n_bytes, n_tokens). Other columns are not carried."""
     context = docs.sparkSession.sparkContext
     proto = read_bytes(model_path)
