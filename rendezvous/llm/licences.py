@@ -14,6 +14,7 @@ care: a text without notices has no rows, and equal texts have equal rows.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -94,7 +95,7 @@ class Model:
     intercepts: np.ndarray
     slope: float
     offset: float
-    keys: tuple[str, ...]  # every paragraph that isn't unknown holds one of these
+    keys: frozenset[str]  # every paragraph that isn't unknown holds one of these
     wording: dict[str, list[set[str]]]
 
     def judge(self, paragraph: str) -> tuple[str, float, float] | None:
@@ -126,7 +127,7 @@ def train(others: list[str], copies: int = 20) -> Model:
                 families.append(number)
     notices = [set(runs(n)) for family in TEMPLATES.values() for n in family]
     # Notices of the corpus itself would teach that notices are ordinary text.
-    plain = [o for o in others if not any(len(_three(o) & n) >= 0.5 * len(_three(o)) for n in notices)]
+    plain = [o for o in others if not any(len(own & n) >= 0.5 * len(own) for own in [_three(o)] for n in notices)]
     examples, families = examples + plain, np.array(families + [-1] * len(plain))
     place = {r: i for i, r in enumerate(sorted(set().union(*notices)))}
     found = [[place[r] for r in {*runs(e)} if r in place] for e in examples]
@@ -141,20 +142,21 @@ def train(others: list[str], copies: int = 20) -> Model:
         miss = sigmoid(slope * best + offset) - known
         slope, offset = slope - 0.02 * float((miss * best).mean()), offset - 0.1 * float(miss.mean())
     kept = {r: weights[i] for r, i in place.items() if weights[i].any()}
-    # By longest word, how far its runs can raise each score. The shortest words are left out of the
-    # keys as long as all their runs together couldn't make a notice.
+    # By longest word, how far its runs can raise each score. The words most common in ordinary text are
+    # left out of the keys as long as all their runs together couldn't make a notice.
+    common = Counter(w for o in plain for w in set(_WORDS.findall(o.lower())))
     raising: dict[str, np.ndarray] = {}
     for r, w in kept.items():
         word = max(r.split(), key=len)
         raising[word] = raising.get(word, 0) + np.maximum(w, 0)
     raised = intercepts.copy()
-    for word in sorted(raising, key=lambda w: (len(w), w)):
+    for word in sorted(raising, key=lambda w: (-common[w], w)):
         raised = raised + raising[word]
         if slope * raised.max() + offset >= 0:
             break
         del raising[word]
     wording = {family: [_three(n) for n in notices] for family, notices in TEMPLATES.items()}
-    return Model(kept, intercepts, slope, offset, tuple(sorted(raising)), wording)
+    return Model(kept, intercepts, slope, offset, frozenset(raising), wording)
 
 
 def fit_model(docs: DataFrame, sample_rows: int = 1_000) -> Model:
@@ -169,12 +171,14 @@ def scan(docs: DataFrame, model: Model) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        judge, keys = sent.value.judge, re.compile("|".join(map(re.escape, sent.value.keys)) or "$^")
+        judge, keys = sent.value.judge, sent.value.keys
         for batch in slices(batches):
             found = []
             for i, text in enumerate(texts(batch)):
+                if keys.isdisjoint(_WORDS.findall(text.lower())):
+                    continue
                 for number, line in enumerate(text.split("\n")):
-                    if keys.search(line.lower()) and (judged := judge(line)):
+                    if not keys.isdisjoint(_WORDS.findall(line.lower())) and (judged := judge(line)):
                         found.append((i, number, *judged))
             row, number, family, chance, agreement = zip(*found) if found else [()] * 5
             yield pa.RecordBatch.from_arrays(
