@@ -73,14 +73,18 @@ def train(sampled: list[tuple[str, int]], agreement: float = 1.0, sparsity: floa
     """sampled: (text, label). agreement: weight of the penalty on scores that change with the group named."""
     encode = WordCache(word_slots)
 
-    def flat(words: set[str]) -> list[int]:
-        return [s for w in words for s in encode[w]]
-
-    found = [distinct_words(text) for text, _ in sampled]
-    both = [(words, other) for words in found for other in swaps(words)]
-    pairs = Rows.of(flat(a - b) for a, b in both), Rows.of(flat(b - a) for a, b in both)
+    def flat(words: set[str]) -> np.ndarray:
+        return np.array([s for w in words for s in encode[w]], np.int32)
+
+    rows, told, retold = [], [], []
+    for text, _ in sampled:
+        words = distinct_words(text)
+        rows.append(flat(words))
+        for other in swaps(words):  # only what differs counts
+            told.append(flat(words - other))
+            retold.append(flat(other - words))
     labels = np.array([label for _, label in sampled], float)
-    return Model(*fit(Rows.of(map(flat, found)), labels, SLOTS, sparsity, pairs, agreement))
+    return Model(*fit(Rows.of(rows), labels, SLOTS, sparsity, (Rows.of(told), Rows.of(retold)), agreement))
 
 
 def fit_model(docs: DataFrame, labels: DataFrame, keep: Column, sample_rows: int = 8_000) -> Model:
