@@ -130,7 +130,7 @@ class ByteBpe:
 
 
 def _coder(model, path: str) -> ByteBpe:
-    return once(("byte_bpe", path), lambda: ByteBpe(model.value))
+    return once("byte_bpe", path, lambda: ByteBpe(model.value))
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:

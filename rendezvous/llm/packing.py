@@ -3,8 +3,8 @@
 A document longer than the window is cut into full windows, each a sequence of its own; what is
 left over goes into shared sequences by best fit decreasing: longest first, each into the open
 sequence with the least room that still holds it. A segment tree indexed by remaining room finds
-that sequence. Left-over pieces are dealt by hash into blocks of about `block_documents`, packed
-independently; a block leaves at most a few part-filled sequences.
+that sequence. Pieces are dealt by hash into partitions of about `block_documents`, packed
+independently; each leaves at most a few part-filled sequences.
 
 A null or empty text is the end token alone. Repeated rows are packed once each.
 """
@@ -17,8 +17,8 @@ from array import array
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
@@ -56,7 +56,7 @@ def cut_windows(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches):
-        coder = once(("words", tokenizer_path), lambda: WordTokenizer(model.value))
+        coder = once("words", tokenizer_path, lambda: WordTokenizer(model.value))
         for batch in slices(batches):
             row, start, total, ids = [], [], [], []
             for i, text in enumerate(texts(batch)):
@@ -119,21 +119,36 @@ def best_fit_decreasing(lengths: np.ndarray, window: int) -> tuple[np.ndarray, n
 def pack(pieces: DataFrame, documents: int, window: int = WINDOW, block_documents: int = 8192) -> DataFrame:
     """Add sequence_id, offset and padded_length to pieces that have doc_id, start and length.
 
-    documents: how many documents the pieces come from, which sets the number of blocks.
+    documents: how many documents the pieces come from, which sets the number of partitions.
     padded_length: the window, or the tokens in the sequence where these are a power of two.
+    A task holds `block_documents` left-over pieces at most.
     """
-    blocks = max(1, -(-documents // block_documents))
     added = [T.StructField(n, T.LongType()) for n in ("sequence_id", "offset", "padded_length")]
-    full = pieces.where(F.col("length") >= window).select(
-        "*", (F.monotonically_increasing_id() * 2 + 1).alias("sequence_id"), F.lit(0).cast("long").alias("offset"), F.lit(window).cast("long").alias("padded_length")
-    )
-
-    def place(key, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "start"], kind="stable").drop(columns="_block")
-        number, offset = best_fit_decreasing(rows["length"].to_numpy(), window)
-        filled = np.bincount(number, weights=rows["length"]).astype(np.int64)[number]
-        return rows.assign(sequence_id=(key[0] * (1 << 32) + number) * 2, offset=offset, padded_length=np.where(filled & (filled - 1), window, filled))
-
-    block = F.pmod(F.xxhash64("doc_id", "start"), F.lit(blocks)).alias("_block")
-    rest = pieces.where(F.col("length") < window).select("*", block)
-    return full.unionByName(rest.groupBy("_block").applyInPandas(place, T.StructType([*pieces.schema.fields, *added])))
+
+    def place(batches):
+        made = TaskContext.get().partitionId() << 32
+        waiting, held = [], 0
+        for rows in batches:
+            full = rows[rows["length"] >= window]
+            yield full.assign(sequence_id=made + np.arange(len(full)), offset=0, padded_length=window)
+            made += len(full)
+            waiting.append(rows[rows["length"] < window])
+            held += len(waiting[-1])
+            if held >= block_documents:
+                packed, made = _packed(pd.concat(waiting), window, made)
+                yield packed
+                waiting, held = [], 0
+        if held:
+            yield _packed(pd.concat(waiting), window, made)[0]
+
+    # Sorted, so that a task run again after a lost executor packs alike.
+    dealt = pieces.repartition(max(1, -(-documents // block_documents)), "doc_id", "start").sortWithinPartitions("doc_id", "start")
+    return dealt.mapInPandas(place, T.StructType([*pieces.schema.fields, *added]))
+
+
+def _packed(rows: pd.DataFrame, window: int, made: int) -> tuple[pd.DataFrame, int]:
+    """Rows with their places in new sequences, numbered from `made`; and the next free number."""
+    number, offset = best_fit_decreasing(rows["length"].to_numpy(), window)
+    filled = np.bincount(number, weights=rows["length"]).astype(np.int64)
+    padded = np.where(filled & (filled - 1), window, filled)[number]
+    return rows.assign(sequence_id=made + number, offset=offset, padded_length=padded), made + len(filled)

@@ -18,7 +18,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(text: str) -> np.ndarray:
-    known = once("word_hashes", lambda: WordCache(lambda w: xxhash.xxh3_64_intdigest(w.encode("utf-8", "replace"))))
+    known = once("word_hashes", None, lambda: WordCache(lambda w: xxhash.xxh3_64_intdigest(w.encode("utf-8", "replace"))))
     return np.fromiter(map(known.__getitem__, text.lower().split()), np.uint64)
 
 

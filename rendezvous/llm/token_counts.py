@@ -68,7 +68,7 @@ def count_tokens(docs: DataFrame, model_path: str, table_size: int = 4_000) -> D
     model = context.broadcast(proto)
 
     def count(batches):
-        kept = once(("pieces", model_path), lambda: PieceCounter(model.value))
+        kept = once("pieces", model_path, lambda: PieceCounter(model.value))
         kept.frequent = table.value
         for batch in slices(batches):
             found = texts(batch)

@@ -100,7 +100,7 @@ def score(docs: DataFrame, model: Model) -> Column:
 
     @F.arrow_udf("double")
     def scored(found: pa.Array) -> pa.Array:
-        known = once(("toxicity", key), lambda: WordCache(sent.value.word_weight))
+        known = once("toxicity", key, lambda: WordCache(sent.value.word_weight))
         sums = [sum(map(known.__getitem__, distinct_words(t.as_py() or ""))) for t in found]
         return pa.array(sigmoid(np.array(sums, float) + sent.value.intercept), pa.float64())
 

@@ -7,21 +7,23 @@ from typing import Any
 
 import pyarrow as pa
 
-_BUILT: dict[Any, Any] = {}
+_BUILT: dict[str, tuple[Any, Any]] = {}
 
 
-def once(key: Any, build: Callable[[], Any]) -> Any:
-    """Build a value on first use in this worker process and keep it for later tasks."""
-    if key not in _BUILT:
-        _BUILT[key] = build()
-    return _BUILT[key]
+def once(name: str, version: Any, build: Callable[[], Any]) -> Any:
+    """Build a value on first use in this worker process and keep it for later tasks. Of each name
+    only the latest version is kept, so a long-lived worker doesn't gather old models."""
+    if name not in _BUILT or _BUILT[name][0] != version:
+        _BUILT.pop(name, None)
+        _BUILT[name] = version, build()
+    return _BUILT[name][1]
 
 
 class WordCache(dict):
     """Word -> encoded form, computed on first sight. Emptied at `limit` entries, and words
     over `longest` characters are never kept, so its memory is bounded on any text."""
 
-    def __init__(self, encode: Callable[[str], Any], limit: int = 400_000, longest: int = 48):
+    def __init__(self, encode: Callable[[str], Any], limit: int = 300_000, longest: int = 48):
         super().__init__()
         self.encode, self.limit, self.longest = encode, limit, longest
 
