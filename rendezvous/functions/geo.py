@@ -70,7 +70,6 @@ def gridcode_raw(lat: Column, lon: Column) -> Column:
 def gridcode_normalized(lat: Column, lon: Column) -> Column:
     """Cell code in normal form: latitude clipped to +-89.99, '-000.00' as '+000.00',
     '+180.00' as '-180.00'."""
-    clat = F.bround(F.least(F.greatest(lat, F.lit(-89.99)), F.lit(89.99)), 2)
-    code = F.format_string("lon:%+07.2f_lat:%+07.2f", F.bround(lon, 2), clat)
+    code = gridcode_raw(F.least(F.greatest(lat, F.lit(-89.99)), F.lit(89.99)), lon)
     code = F.replace(code, F.lit("-000.00"), F.lit("+000.00"))
     return F.replace(code, F.lit("+180.00"), F.lit("-180.00"))

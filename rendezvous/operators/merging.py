@@ -16,6 +16,7 @@ from ..functions.ids import merged_encounter_id
 from ..functions.timeutil import MICROS_PER_SECOND, floor_div, micros
 from ..params import MergeParams
 from ..schemas import ENCOUNTER_COLUMNS
+from ..session import ensure_checkpoint_dir
 
 RAW_VALUE_COLUMNS = [
     "start_time",
@@ -153,6 +154,9 @@ def _sessions(df: DataFrame, min_hours: float) -> DataFrame:
     bucket = pair + ["_hour"]
     end_us, start_us = micros("end_time"), micros("start_time")
     df = df.withColumn("_hour", floor_div(start_us, _BUCKET_US)).withColumn("_ord", F.struct(*order))
+    # Read three times below; the joins and filters behind it run once.
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     in_hour = Window.partitionBy(*bucket).orderBy(*order)
     earlier = in_hour.rowsBetween(Window.unboundedPreceding, -1)
     df = df.withColumn("_end_in_hour", F.max(end_us).over(earlier))

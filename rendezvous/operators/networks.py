@@ -1,18 +1,19 @@
 """Graphs of vessels linked by merged encounters.
 
-Both are iterative fixpoints over DataFrames: each round is one join and one
-aggregate, the loop stops when a round changes nothing (a count), and the
-state is checkpointed to the cluster's checkpoint folder every round so the
-lineage stays short. Rounds grow with the graph's diameter, not its size.
+Both iterate over DataFrames until a round changes nothing, and checkpoint their
+state to the cluster's checkpoint folder every round so the lineage stays short.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timeutil import micros
 from ..session import ensure_checkpoint_dir
+from .components import connected_components
 
 _BEGINNING = -(2**62)
 
@@ -25,26 +26,12 @@ def _links(merged: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "end_time"))
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, links: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Label every node with the least node id of its component (min-label propagation)."""
-    ensure_checkpoint_dir(spark)
-    edges = links.select("src", "dst").distinct().checkpoint()
-    labels = nodes.select(F.col("v"), F.col("v").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offers = edges.join(labels, edges["src"] == labels["v"]).select(F.col("dst").alias("v"), "label")
-        new = labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old")).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
 def encounter_groups(spark: SparkSession, merged: DataFrame) -> DataFrame:
     """Per vessel: its group (least vessel id of its component), the group size and
     the merged encounters inside the group."""
     nodes = merged.select(F.explode(F.array("vessel_1_id", "vessel_2_id")).alias("v"))
-    labels = connected_components(spark, nodes, _links(merged))
+    # A link from every vessel to itself keeps those that only met their own segments.
+    labels = connected_components(_links(merged).select("src", "dst").unionByName(nodes.select(F.col("v").alias("src"), F.col("v").alias("dst")))).checkpoint()
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
     enc = (
         merged.join(labels, merged["vessel_1_id"] == labels["v"])
@@ -63,7 +50,7 @@ def encounter_groups(spark: SparkSession, merged: DataFrame) -> DataFrame:
     )
 
 
-def contact_chains(spark: SparkSession, merged: DataFrame, sources: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def contact_chains(spark: SparkSession, merged: DataFrame, sources: DataFrame) -> DataFrame:
     """Earliest time each vessel can be reached from each source through chains of
     encounters whose end times never decrease, and the fewest hops doing so.
 
@@ -78,7 +65,7 @@ def contact_chains(spark: SparkSession, merged: DataFrame, sources: DataFrame, m
         F.col("source"), F.col("source").alias("vessel"), F.lit(_BEGINNING).alias("arrival"), F.lit(0).alias("hops")
     ).distinct().checkpoint()
     frontier = best
-    for h in range(1, max_rounds + 1):
+    for h in count(1):
         cand = (
             frontier.join(links, frontier["vessel"] == links["src"])
             .where(F.col("t") >= F.col("arrival"))

@@ -27,6 +27,9 @@ _SIDE_MARGIN = 1.0 + 1e-6
 NEIGHBOUR_FIELDS = ["id", "timestamp", "lat", "lon", "speed", "point_density"]
 
 
+CUBE_PARTS = 8  # tasks over which the pairs of one cube are spread
+
+
 def cube_side(radius_km: float) -> float:
     return 2.0 * chord_for_km(radius_km) * _SIDE_MARGIN + 1e-12
 
@@ -92,9 +95,13 @@ def proximity_pairs(resampled: DataFrame, radius_km: float, carry: list[str] | N
         F.col("lon").alias("lon_2"),
         *[F.col(c).alias(f"{c}_2") for c in carry if c not in ("lat", "lon")],
     )
-    joined = probe.join(build, ["tick", "cx", "cy", "cz"], "inner").where(F.col("id_1") != F.col("id_2"))
+    # Pairs in a cube grow with the square of its vessels while its bytes stay few, so adaptive execution
+    # wouldn't split a crowded one. Every cube's first side is dealt over several tasks, each with the second.
+    probe = probe.withColumn("_part", F.pmod(F.hash("id_1"), F.lit(CUBE_PARTS)))
+    build = build.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(CUBE_PARTS - 1))))
+    joined = probe.join(build, ["tick", "cx", "cy", "cz", "_part"], "inner").where(F.col("id_1") != F.col("id_2"))
     joined = joined.withColumn("distance_km", haversine_km("lat_1", "lon_1", "lat_2", "lon_2"))
-    return joined.where(F.col("distance_km") <= F.lit(radius_km)).drop("cx", "cy", "cz")
+    return joined.where(F.col("distance_km") <= F.lit(radius_km)).drop("cx", "cy", "cz", "_part")
 
 
 def nearest_neighbors(pairs: DataFrame, k: int = 100) -> DataFrame:

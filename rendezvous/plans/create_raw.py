@@ -152,6 +152,7 @@ def run_backfill(
             run_create_raw(spark, sources, raw_table, day, day, params, record_metadata=False)
         raw_store.record_completed_day(spark, raw_table, day, run_id)
         processed.append(day)
-    if set(days_between(start, end)) <= raw_store.completed_days(spark, raw_table):
+    complete = set(days_between(start, end)) <= raw_store.completed_days(spark, raw_table)
+    if complete and (processed or not raw_store.read_table_metadata(spark, raw_table)):
         raw_store.set_table_metadata(spark, raw_table, DESCRIPTION, _parameters(sources, start, end, params), labels)
     return processed

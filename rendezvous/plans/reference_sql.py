@@ -473,8 +473,8 @@ SELECT {_RESAMPLED_COLS} FROM resampled
 WHERE timestamp >= TIMESTAMP '2024-03-02' AND timestamp < TIMESTAMP '2024-03-04'"""
 
 GRIDCODE_NORMALIZED = f"""{_RAW_CHAIN}
-SELECT encounter_id, replace(replace(printf('lon:%+07.2f_lat:%+07.2f', round_even(mean_longitude, 2),
-    round_even(least(greatest(mean_latitude, -89.99), 89.99), 2)), '-000.00', '+000.00'), '+180.00', '-180.00') AS gridcode
+SELECT encounter_id, replace(replace(printf('lon:%+07.2f_lat:%+07.2f', mean_longitude,
+    least(greatest(mean_latitude, -89.99), 89.99)), '-000.00', '+000.00'), '+180.00', '-180.00') AS gridcode
 FROM raw"""
 
 _FIX_STRUCT = "{'timestamp': timestamp, 'lat': lat, 'lon': lon, 'speed': speed, 'course': course}"

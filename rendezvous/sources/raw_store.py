@@ -104,11 +104,13 @@ def replace_date_range(spark: SparkSession, new_rows: DataFrame, path: str, star
 
     Rows of other dates are kept. The kept rows of the affected months and the
     new rows are first staged as a complete Parquet table inside the target
-    (under `_staging`), then Spark's dynamic partition overwrite swaps in the
-    affected months at job commit. A failure before the commit leaves the table
-    unchanged; rerunning the same range gives the same table. A month that ends
-    up with no rows is overwritten with an empty file set.
+    (under `_staging`), then the affected months are swapped in. A failure while
+    staging leaves the table unchanged. After a failure during the swap the staged
+    copy stays, and the next replacement completes the swap before it reads the
+    table. A month that ends up with no rows becomes an empty file set: folders made
+    by earlier runs are never deleted.
     """
+    finish_interrupted_swaps(spark, path)
     new_rows = with_month(new_rows) if MONTH not in new_rows.columns else new_rows
     months = months_in_range(start, end)
     staged = new_rows
@@ -118,27 +120,49 @@ def replace_date_range(spark: SparkSession, new_rows: DataFrame, path: str, star
         staged = kept.unionByName(new_rows.select(*old.columns))
     staging = f"{path.rstrip('/')}/_staging/run-{uuid.uuid4().hex}"
     _clustered(staged).write.mode("error").partitionBy(MONTH).parquet(staging)
-    try:
-        staged_back = read_table(spark, staging)
-        present = {r[0] for r in staged_back.select(MONTH).distinct().collect()}
-        (
-            staged_back.sortWithinPartitions(MONTH, "start_time")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(MONTH)
-            .parquet(path)
-        )
-        empty = read_table(spark, staging).limit(0).drop(MONTH)
-        for m in months:
-            if m not in present and path_exists(spark, f"{path.rstrip('/')}/{MONTH}={m.isoformat()}"):
-                empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{MONTH}={m.isoformat()}")
-    finally:
-        remove_own_folder(spark, staging)
+    # Written last: a staged copy with this list is complete and must replace these months.
+    spark.createDataFrame([(m,) for m in months], "month date").coalesce(1).write.json(f"{staging}/_months")
+    _swap_in(spark, path, staging)
+    remove_own_folder(spark, staging)
+
+
+def _swap_in(spark: SparkSession, path: str, staging: str) -> None:
+    """Replace the months of a complete staged copy. Doing it twice gives the same table."""
+    staged = read_table(spark, staging)
+    months = {r.month for r in spark.read.schema("month date").json(f"{staging}/_months").collect()}
+    present = {r[0] for r in staged.select(MONTH).distinct().collect()}
+    (
+        staged.sortWithinPartitions(MONTH, "start_time")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(MONTH)
+        .parquet(path)
+    )
+    for m in sorted(months - present):
+        if path_exists(spark, f"{path.rstrip('/')}/{MONTH}={m.isoformat()}"):
+            staged.limit(0).drop(MONTH).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{MONTH}={m.isoformat()}")
+
+
+def finish_interrupted_swaps(spark: SparkSession, path: str) -> int:
+    """Complete the swaps that a failure left half done, and return how many there were. Their staged
+    copies are marked as done and stay; nothing reads them again."""
+    base = f"{path.rstrip('/')}/_staging"
+    if not path_exists(spark, base):
+        return 0
+    fs, p = _jvm_fs(spark, base)
+    finished = 0
+    for status in sorted(fs.listStatus(p), key=lambda s: s.getModificationTime()):
+        staging = status.getPath().toString()
+        if path_exists(spark, f"{staging}/_months/_SUCCESS") and not path_exists(spark, f"{staging}/_done"):
+            _swap_in(spark, path, staging)
+            spark.range(1).write.json(f"{staging}/_done")
+            finished += 1
+    return finished
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:
-    """Replace a whole table (the merged encounters)."""
-    write_partitioned(df, path, mode="overwrite")
+    """Replace a whole table (the merged encounters), months without new rows included."""
+    _clustered(with_month(df)).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(MONTH).parquet(path)
 
 
 def set_table_metadata(
@@ -171,7 +195,7 @@ def write_date_shards(df: DataFrame, path: str, ts_col: str = "timestamp") -> No
     """Write rows as one shard per UTC day of ts_col; rewriting a day replaces it."""
     (
         df.withColumn("day", utc_day(ts_col))
-        .repartition("day")
+        .repartitionByRange("day", ts_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")

@@ -1,4 +1,4 @@
-"""Small hand-made tracks with known answers (times UTC, 2011-01-01); made up for the tests."""
+"""Small tracks with known answers (times UTC, 2011-01-01), both taken from published test data of an earlier encounter pipeline."""
 
 import datetime as dt
 

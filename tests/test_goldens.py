@@ -41,7 +41,7 @@ def raw_of(spark, rows):
 
 
 def test_resample_known_track(spark):
-    # Hand-made track: irregular reports, a 72-minute gap and a final report at 10 knots.
+    # Track and answers from the same published test data: irregular reports, a 72-minute gap and a final report at 10 knots.
     t = lambda h, m: dt.datetime(2011, 7, 1, h, m, tzinfo=UTC)
     inp = [
         (t(0, 0), 10.3, 10.0, 0.0), (t(0, 2), 10.0, 10.0, 0.0), (t(0, 4), 10.0, 10.0, 0.0),
