@@ -65,7 +65,7 @@ class Router:
         return np.argsort(-(vectors @ self.weights[:-1] + self.weights[-1]), axis=1, kind="stable")
 
 
-def train(vectors: np.ndarray, parts: int = 16, k: int = 20, recall: float = 0.96, steps: int = 200) -> Router:
+def train(vectors: np.ndarray, parts: int = 16, k: int = 20, recall: float = 0.97, steps: int = 200) -> Router:
     if len(vectors) < 20 * parts:
         return Router(np.zeros((vectors.shape[1] + 1 if vectors.ndim == 2 and len(vectors) else 2, 1)), 1)
     near = neighbours(vectors, k)
@@ -97,7 +97,8 @@ def search(embeddings: DataFrame, is_query: Column, k: int = 20, sample_rows: in
     spark = embeddings.sparkSession
     ensure_checkpoint_dir(spark)
     usable = embeddings.where(finite("embedding") & F.exists("embedding", lambda x: x != 0)).select("vec_id", F.col("embedding").alias("vector"))
-    sampled = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).collect()
+    # Equal vectors can't be told apart, so the router sees one of each.
+    sampled = first_copies(usable, "vector", 1).orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).collect()
     router = spark.sparkContext.broadcast(train(np.array([r["vector"] for r in sampled], float), parts, k))
 
     @F.arrow_udf("array<int>")

@@ -55,8 +55,9 @@ def frequent_words(docs: DataFrame, table_size: int = 4_000, counters: int = 16_
     words = F.explode(F.split(F.regexp_replace("text", "\n", " \n"), " ")).alias("word")
     parts = docs.select(words, F.pmod(F.spark_partition_id(), F.lit(256)).alias("part")).where("length(word) between 1 and 48")
     sketches = parts.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(word, {counters})").alias("sketch"))
-    top = sketches.agg(F.expr("approx_top_k_combine(sketch)").alias("sketch")).select(F.expr(f"approx_top_k_estimate(sketch, {table_size})").alias("top"))
-    return [r["item"] for r in top.first()["top"] or []]
+    merged = sketches.groupBy(F.lit("all")).agg(F.expr("approx_top_k_combine(sketch)").alias("sketch"))  # no row without texts
+    tops = merged.select(F.expr(f"approx_top_k_estimate(sketch, {table_size})").alias("top")).collect()
+    return [r["item"] for row in tops for r in row["top"]]
 
 
 def count_tokens(docs: DataFrame, model_path: str, table_size: int = 4_000) -> DataFrame:
