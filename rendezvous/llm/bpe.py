@@ -101,7 +101,7 @@ class ByteBpe:
         self.bytes_of = {i: bytes(byte_of[c] for c in piece) for piece, i in vocab.items() if all(c in byte_of for c in piece)}
         self.bytes_of |= {i: text.encode() for text, i in self.special.items()}
         self.pre_tokens = WordCache(self.encode_pre_token)
-        self.words = WordCache(lambda word: self._split(word if word[:1] == "\n" else " " + word))
+        self.words = WordCache(lambda word: self._split(word if word[:1] == "\n" else " " + word), 600_000)
 
     def encode_pre_token(self, piece: str) -> bytes:
         """Its ids as 32-bit integers."""
@@ -155,7 +155,9 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     def decode(batches):
         coder = _coder(model, tokenizer_path)
         for batch in slices(batches):
-            out = pa.array([coder.decode(ids or []) for ids in batch.column("ids").to_pylist()], pa.string())
+            held = batch.column("ids")
+            ends, ids = held.offsets.to_pylist(), held.values.to_numpy(zero_copy_only=False)
+            out = pa.array([coder.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), out], ["doc_id", "ids", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
