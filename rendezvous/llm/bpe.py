@@ -52,37 +52,37 @@ def merge(ids: list[int], pairs: dict[tuple[int, int], tuple[int, int]]) -> list
         return ids
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
 
-    def put(i: int, key: int) -> None:
-        k = width + i
-        tree[k] = key
-        while k > 1:
-            beside = tree[k ^ 1]
-            if beside < key:
-                key = beside
-            k >>= 1
-            if tree[k] == key:
-                return
-            tree[k] = key
-
     while (least := tree[1]) != _NONE:
         i = least & _AT
         gone = after[i]
         ids[i] = merged = find((ids[i], ids[gone]))[1]
         ids[gone] = -1
         after[i] = right = after[gone]
+        found = None
         if right < n:
             before[right] = i
-            put(gone, _NONE)
             found = find((merged, ids[right]))
-            put(i, found[0] | i if found else _NONE)
-        else:  # the last pair is gone, and the merged symbol begins none
-            if gone < n - 1:
-                put(gone, _NONE)
-            put(i, _NONE)
+        x, y, z = width + i, width + gone, width + i
+        tree[x] = found[0] | i if found else _NONE
+        if gone < n - 1:
+            tree[y] = _NONE
+        else:  # the last symbol begins no pair
+            y = x
         left = before[i]
         if left >= 0:
             found = find((ids[left], merged))
-            put(left, found[0] | left if found else _NONE)
+            z = width + left
+            tree[z] = found[0] | left if found else _NONE
+        while x > 1:  # the three paths to the root soon meet
+            x, y, z = x >> 1, y >> 1, z >> 1
+            a, b = tree[2 * x], tree[2 * x + 1]
+            tree[x] = a if a < b else b
+            if y != x:
+                a, b = tree[2 * y], tree[2 * y + 1]
+                tree[y] = a if a < b else b
+            if z != x:
+                a, b = tree[2 * z], tree[2 * z + 1]
+                tree[z] = a if a < b else b
     return [x for x in ids if x >= 0]
 
 
@@ -101,7 +101,7 @@ class ByteBpe:
         self.bytes_of = {i: bytes(byte_of[c] for c in piece) for piece, i in vocab.items() if all(c in byte_of for c in piece)}
         self.bytes_of |= {i: text.encode() for text, i in self.special.items()}
         self.pre_tokens = WordCache(self.encode_pre_token)
-        self.words = WordCache(lambda word: self._split(word if word[:1] == "\n" else " " + word), 600_000)
+        self.words = WordCache(self._word, 600_000)
 
     def encode_pre_token(self, piece: str) -> bytes:
         """Its ids as 32-bit integers."""
@@ -121,6 +121,11 @@ class ByteBpe:
             return self._split(text)
         return self._split(words[0]) + b"".join(map(self.words.__getitem__, words[1:]))
 
+    def _word(self, word: str) -> bytes:
+        if word.isalpha():  # with its space, one pre-token
+            return self.pre_tokens[" " + word]
+        return self._split(word if word[:1] == "\n" else " " + word)
+
     def _split(self, text: str) -> bytes:
         return b"".join(map(self.pre_tokens.__getitem__, SPLIT.findall(text)))
 
