@@ -11,7 +11,6 @@ A null or empty text is the end token alone. Repeated rows are packed once each.
 
 from __future__ import annotations
 
-import re
 from array import array
 
 import numpy as np
@@ -20,33 +19,12 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
-from .worker import WordCache, once, read_bytes, slices, texts
+from .word_tokenizer import WordTokenizer
+from .worker import once, read_bytes, slices, texts
 
 WINDOW = 4096
 END = 2
-# Characters that compose with their neighbours, or on whose being a blank libraries differ.
-_UNSURE = re.compile("[^\x00-\x1b\x20-\xff]")
-
-
-class WordTokenizer:
-    """Ids of whole texts. No token spans a blank, so each word is encoded once by the tokenizers library and kept."""
-
-    def __init__(self, model: bytes):
-        self.library = Tokenizer.from_str(model.decode())
-        self.library.no_truncation()
-        self.library.no_padding()
-        self.words = WordCache(self._by_library)
-
-    def _by_library(self, text: str) -> bytes:
-        return array("i", self.library.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """Little-endian 32-bit ids."""
-        if "<|" in text or _UNSURE.search(text):
-            return self._by_library(text)
-        return b"".join(map(self.words.__getitem__, text.split()))
 
 
 def cut_windows(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: int = END) -> DataFrame:

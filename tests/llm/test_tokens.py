@@ -11,6 +11,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from rendezvous.llm import bpe, packing, token_counts
+from rendezvous.llm.word_tokenizer import WordTokenizer
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 ODD = [
@@ -76,6 +77,16 @@ def test_packing_keeps_every_token_once(docs):
     assert sum(tokens.values()) >= 0.95 * window * (len(sequences) - 1)
 
 
+def test_ranked_words_equal_the_library():
+    """Words put together from pieces of the vocabulary, where a wrong order of merges would show."""
+    path = f"{FOLDER}/word_bpe_49k.json"
+    library, own = Tokenizer.from_file(path), WordTokenizer(open(path, "rb").read())
+    pieces = [p.removesuffix("</w>") for p in sorted(library.get_vocab()) if p.removesuffix("</w>").isalpha() and p.isascii()]
+    for _ in range(2000):
+        text = " ".join("".join(CHANCE.choice(pieces)[: CHANCE.randint(1, 9)] for _ in range(CHANCE.randint(1, 5))) for _ in range(30))
+        assert list(array.array("i", own.encode(text))) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_best_fit_equals_a_plain_search():
     import numpy as np
 
