@@ -530,6 +530,11 @@ STREAMING_POSITION_QUARANTINE = f"""{QUARANTINE_BAD_POSITIONS}
 UNION
 SELECT DISTINCT msg_id, 'late' AS reason, seg_id, make_timestamp(epoch_us(timestamp)) AS timestamp FROM {_SEEN} WHERE {_LATE}"""
 
+STREAMING_LATE_ROWS_BY_DAY = f"""SELECT make_date(1970, 1, 1) + (epoch_us(timestamp) // {_DAY})::INTEGER AS day, count(*) AS n_rows,
+    count(*) FILTER (WHERE {_LATE}) AS n_late, count(DISTINCT seg_id) FILTER (WHERE {_LATE}) AS n_late_segments,
+    make_timestamp(epoch_us(max(ingest_time) FILTER (WHERE {_LATE}))) AS last_late_ingest
+FROM {_SEEN} WHERE timestamp >= TIMESTAMPTZ '2024-03-01 00:00:00+00' AND timestamp < TIMESTAMPTZ '2024-04-01 00:00:00+00' GROUP BY day"""
+
 APPROX_NOTE = "approximate queries are checked by their error bounds, not by SQL"
 
 ORACLES: dict[str, str] = {
@@ -608,6 +613,7 @@ ORACLES: dict[str, str] = {
     "streaming_neighbor_counts": STREAMING_NEIGHBOR_COUNTS,
     "streaming_raw_encounters": STREAMING_RAW_ENCOUNTERS,
     "streaming_merge_upsert": MERGE_ENCOUNTERS,
+    "streaming_late_rows_by_day": STREAMING_LATE_ROWS_BY_DAY,
     "streaming_position_quarantine": STREAMING_POSITION_QUARANTINE,
 }
 ORACLES = {k: v for k, v in ORACLES.items() if v}

@@ -78,6 +78,17 @@ class DayClosingStream:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(p)
 
+    def rows_by_day(self) -> DataFrame:
+        """Per UTC day: all rows received, the late ones, their segments and the last arrival among them."""
+        late = self.late_rows().select(utc_day("timestamp").alias("day"), F.lit(True).alias("late"), "seg_id", "ingest_time")
+        on_time = self.accepted().select("day", F.lit(False).alias("late"), "seg_id", "ingest_time")
+        return late.unionByName(on_time).groupBy("day").agg(
+            F.count("*").alias("n_rows"),
+            F.count_if("late").alias("n_late"),
+            F.count_distinct(F.when(F.col("late"), F.col("seg_id"))).alias("n_late_segments"),
+            F.max(F.when(F.col("late"), F.col("ingest_time"))).alias("last_late_ingest"),
+        )
+
     # Micro-batch processing -----------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
         last_id, prior_max = self.state()

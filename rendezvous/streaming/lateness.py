@@ -4,11 +4,10 @@ At a row's arrival the watermark is the greatest event time among rows that
 arrived strictly earlier (smaller ingest_time), minus the delay. A row is late
 when that watermark has reached the midnight that ends its UTC day.
 
-Within a micro-batch the prefix maximum is computed in two levels so no step
-needs the whole batch in one task: per ingest minute (a bucket), the maximum
-of all earlier buckets comes from a small window over the bucket maxima, and
-the maximum of earlier rows inside a bucket from a range window partitioned by
-bucket.
+Put the other way round: each UTC day closes at the first arrival whose event
+time lies the delay or more behind the day's end, and rows that arrive after
+that moment are late. So one summary row per day decides for every row, however
+many arrive at once.
 """
 
 from __future__ import annotations
@@ -18,28 +17,26 @@ from pyspark.sql import functions as F
 
 from ..functions.timeutil import MICROS_PER_DAY, floor_div, micros
 
-_BUCKET_US = 60 * 1_000_000
-
 
 def flag_late(batch: DataFrame, prior_max_us: int | None, delay_s: float = 7200.0,
               ts: str = "timestamp", ingest: str = "ingest_time") -> DataFrame:
     """Add `late` (boolean) to each row of a batch that follows rows whose greatest
     event time was prior_max_us (None when nothing arrived before)."""
-    ing, ev = micros(ingest), micros(ts)
-    df = batch.withColumn("_ing", ing).withColumn("_ev", ev).withColumn("_bucket", floor_div(F.col("_ing"), _BUCKET_US))
-    buckets = df.groupBy("_bucket").agg(F.max("_ev").alias("_bmax"))
-    earlier = buckets.select(
-        "_bucket",
-        F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+    delay_us = int(delay_s * 1_000_000)
+    day = floor_div(micros(ts), MICROS_PER_DAY)
+    arrived = micros(ingest)
+    marks = F.array(
+        F.struct(day.alias("_day"), F.lit(None).cast("long").alias("_arrived")),
+        # A row closes all days before this one.
+        F.struct(floor_div(micros(ts) - F.lit(delay_us), MICROS_PER_DAY).alias("_day"), arrived.alias("_arrived")),
     )
-    within = Window.partitionBy("_bucket").orderBy("_ing").rangeBetween(Window.unboundedPreceding, -1)
-    df = df.withColumn("_inside", F.max("_ev").over(within)).join(earlier, "_bucket", "left")
-    prior = F.lit(prior_max_us) if prior_max_us is not None else F.lit(None).cast("long")
-    seen = F.greatest(prior, F.col("_before"), F.col("_inside"))
-    watermark = seen - F.lit(int(delay_s * 1_000_000))
-    day_end = (floor_div(F.col("_ev"), MICROS_PER_DAY) + 1) * F.lit(MICROS_PER_DAY)
-    late = F.coalesce(watermark >= day_end, F.lit(False))
-    return df.withColumn("late", late).drop("_ing", "_ev", "_bucket", "_inside", "_before")
+    days = batch.select(F.inline(marks)).groupBy("_day").agg(F.min("_arrived").alias("_arrived"))
+    later_days = Window.orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    closing = days.select("_day", F.min("_arrived").over(later_days).alias("_closed_at"))
+    late = F.coalesce(arrived > F.col("_closed_at"), F.lit(False))
+    if prior_max_us is not None:
+        late = late | F.coalesce((day + 1) * F.lit(MICROS_PER_DAY) <= F.lit(prior_max_us - delay_us), F.lit(False))
+    return batch.withColumn("_day", day).join(closing, "_day", "left").withColumn("late", late).drop("_day", "_closed_at")
 
 
 def batch_max_us(batch: DataFrame, ts: str = "timestamp") -> int | None:
