@@ -80,3 +80,11 @@ def quarantine_bad_positions(positions: DataFrame, start, end) -> DataFrame:
 def usable_positions(positions: DataFrame, start, end) -> DataFrame:
     """The rows that pass every check, unchanged."""
     return position_problems(positions, start, end).where(F.size("reasons") == 0).drop("reasons")
+
+
+def split_usable(positions: DataFrame, start, end, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(usable rows, one per message; rejected messages, one row per reason that applies). `keys` name
+    a message; rows alike in them are copies."""
+    checked = position_problems(positions.dropDuplicates(keys), start, end)
+    rejected = checked.where(F.size("reasons") > 0).select(*keys, F.explode("reasons").alias("reason"), "seg_id", "timestamp")
+    return checked.where(F.size("reasons") == 0).drop("reasons"), rejected

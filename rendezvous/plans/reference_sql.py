@@ -508,6 +508,12 @@ SELECT encounter_id, e.value AS elevation_m, e.value > 0.5 AS on_land
 FROM cell LEFT JOIN elevation_cells e ON e.row = cell.r AND e.col = cell.c
     AND r BETWEEN 0 AND n_lat - 1 AND c BETWEEN 0 AND n_lon - 1"""
 
+LOAD_USABLE_POSITIONS = """SELECT DISTINCT feed, msg_id, seg_id, ssvid, make_timestamp(epoch_us(timestamp)) AS timestamp, lat, lon, speed, course,
+    make_timestamp(epoch_us(ingest_time)) AS ingest_time
+FROM (SELECT 'main' AS feed, * FROM positions UNION ALL BY NAME SELECT 'alt' AS feed, * FROM positions_alt)
+WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND speed IS NOT NULL AND (course IS NOT NULL OR speed <= 0.35)
+    AND timestamp >= TIMESTAMPTZ '2024-03-01 00:00:00+00' AND timestamp < TIMESTAMPTZ '2024-04-01 00:00:00+00'"""
+
 # Streaming: a row is late when the greatest event time among rows that arrived strictly
 # earlier, minus two hours, has reached the end of the row's UTC day.
 _SEEN = f"""(SELECT *, max(epoch_us(timestamp)) OVER (ORDER BY ingest_time
@@ -608,6 +614,7 @@ ORACLES: dict[str, str] = {
     "group_tracks_all_time": GROUP_TRACKS_ALL_TIME,
     "annotate_adjacency": ANNOTATE_ADJACENCY,
     "encounters_on_land": ENCOUNTERS_ON_LAND,
+    "load_usable_positions": LOAD_USABLE_POSITIONS,
     "streaming_dedupe_positions": STREAMING_DEDUPE_POSITIONS,
     "streaming_resample_tracks": STREAMING_RESAMPLE_TRACKS,
     "streaming_neighbor_counts": STREAMING_NEIGHBOR_COUNTS,

@@ -48,7 +48,7 @@ from ..sources.tables import (
     read_watchlist,
     union_segment_maps as _union_maps,
 )
-from . import create_raw, merge
+from . import create_raw, load_positions, merge
 
 START, END = "2024-03-01", "2024-03-31"
 CREATE = CreateParams()
@@ -456,6 +456,14 @@ def quarantine_bad_positions(spark, sf_dir):
     return _quarantine(read_positions(_spark(spark), table(sf_dir, "positions")), START, END)
 
 
+def load_usable_positions(spark, sf_dir):
+    """Usable messages of both feeds; the rejected ones are written beside them."""
+    folder = work_dir(_spark(spark), "usable_positions")
+    feeds = {"main": table(sf_dir, "positions"), "alt": table(sf_dir, "positions_alt")}
+    load_positions.load_usable_positions(spark, feeds, f"{folder}/usable", f"{folder}/quarantine", START, END)
+    return spark.read.parquet(f"{folder}/usable")
+
+
 def position_quality_report(spark, sf_dir):
     spark = _spark(spark)
     feeds = {"main": read_positions(spark, table(sf_dir, "positions")),
