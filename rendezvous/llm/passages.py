@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ensure_checkpoint_dir
+from ..session import work_dir
 from .shingles import mix, word_hashes
 from .worker import slices, texts
 
@@ -99,8 +99,10 @@ def cut(text: str, runs: list[tuple[int, int]]) -> str:
 
 def remove_repeats(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     """Documents with repeated passages cut from `text`, and removed_words int beside their columns."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    found = chunks(docs)
+    spark, made = docs.sparkSession, chunks(docs)
+    folder = work_dir(spark, "chunks")
+    made.write.parquet(folder)  # read twice below
+    found = spark.read.schema(made.schema).parquet(folder)
     owners = found.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner <> last").select("digest", "owner").checkpoint()
     foreign = found.join(owners, "digest").where("doc_id <> owner")
     spans = foreign.groupBy("doc_id").agg(F.collect_list(F.struct("start", "words")).alias("_spans")).where(F.aggregate("_spans", F.lit(0), lambda n, s: n + s["words"]) >= shortest)
