@@ -9,9 +9,11 @@ weighted by 1 + ln of how often they occur) is at least 0.8; a group is what lin
    the work per shingle is small. Two texts agree on a register with the probability that is their
    similarity.
 3. Banding: 25 bands of 5 registers; at a similarity of 0.8, one pair in 20,000 shares no band.
-4. Each bucket elects the text that shares most buckets with others, and the rest are compared with
-   that one alone, so thousands of copies cost thousands of comparisons and not their square. What
-   isn't linked to it elects anew, until a round links nothing further.
+4. Each bucket elects the text that shares most buckets with others, and it is compared with the
+   texts of other groups in the bucket. Only then it leaves; texts linked to it stay as partners for
+   the other groups. Each time the bucket elects more texts, until all that are left in it are of
+   one group. So thousands of copies cost thousands of comparisons and not their square, and still
+   no two texts of a bucket end in different groups without having been compared.
 5. Every compared pair is verified on its full shingles.
 
 Texts without words (null, empty, blank) are never linked. Repeated rows share one group.
@@ -104,22 +106,27 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, digest binary, bands array<bigint>")
 
 
-def verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) of document ids whose texts are at least that similar."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
+def hashed(docs: DataFrame) -> DataFrame:
+    """(doc_id, text) -> (doc_id, shingles binary): the sorted shingles, shortened to 32 bits."""
 
-    def hashed(batches):
+    def run(batches):
         for batch in slices(batches):
             found = [np.sort(shingles(word_hashes(t)).astype(np.uint32)).tobytes() for t in texts(batch)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "shingles"])
 
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, shingles binary")
+
+
+def verified(pairs: DataFrame, full: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) of document ids whose texts are at least that similar; `full` has their shingles."""
+
     def compare(batches):
         for batch in slices(batches):
             sides = [[weigh(np.frombuffer(x, np.uint32)) for x in batch.column(c).to_pylist()] for c in ("of_a", "of_b")]
             yield batch.select(["a", "b"]).filter(pa.array([similarity(x, y) >= least for x, y in zip(*sides)], pa.bool_()))
 
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = docs.select("doc_id", "text").join(named, "doc_id", "left_semi").mapInArrow(hashed, f"doc_id {kind}, shingles binary").checkpoint()
+    kind = full.schema["doc_id"].dataType.simpleString()
     of_a, of_b = (full.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"of_{side}")) for side in "ab")
     return pairs.join(of_a, "a").join(of_b, "b").mapInArrow(compare, f"a {kind}, b {kind}")
 
@@ -129,38 +136,52 @@ def group(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     printed = fingerprints(docs).checkpoint()
     classes = printed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands")).checkpoint()
-    entries = classes.select(F.col("first").alias("doc"), F.explode("bands").alias("bucket"))
-    entries = _shared(entries).checkpoint()
+    entries = classes.select(F.col("first").alias("doc"), F.explode("bands").alias("bucket"), F.col("first").alias("label"))
+    entries = _undecided(entries).checkpoint()
+    full = hashed(docs.join(entries.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")).checkpoint()
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
-    known = entries.join(sizes, "bucket").groupBy("doc").agg(F.sum("size").alias("known")).checkpoint()
-    links, labels = None, None
-    while True:
-        elected = entries.join(known, "doc").groupBy("bucket").agg(F.max_by("doc", F.struct("known", "doc")).alias("hub"))
-        beside = entries.join(elected, "bucket").checkpoint()
-        pairs = beside.where("doc <> hub").select(F.col("doc").alias("a"), F.col("hub").alias("b")).distinct()
-        if labels:
-            pairs = _apart(pairs, labels)
-        new = verified(pairs.checkpoint(), docs, least).select(F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint()
+    known = entries.join(sizes, "bucket").groupBy("doc").agg(F.sum("size").alias("known"))
+    entries = entries.join(known, "doc").checkpoint()
+    links, labels, compared, more = None, None, None, 0
+    while not entries.isEmpty():
+        marked = _elect(entries, more).checkpoint()
+        pairs = _pairs(marked)
+        if compared:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        pairs = pairs.checkpoint()
+        compared = compared.unionByName(pairs) if compared else pairs
+        new = verified(pairs, full, least).select(F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint()
+        entries = marked.where("not elected").drop("elected")
         if new.isEmpty():
             break
         links = links.unionByName(new) if links else new
         labels = connected_components(links).checkpoint()
-        left = _apart(beside.select(F.col("doc").alias("a"), F.col("hub").alias("b"), "bucket"), labels)
-        entries = _shared(left.where("a <> b").select(F.col("a").alias("doc"), "bucket")).checkpoint()
+        renamed = labels.select(F.col("v").alias("doc"), F.col("label").alias("now"))
+        entries = entries.join(renamed, "doc", "left").withColumn("label", F.coalesce("now", "label")).drop("now")
+        entries = _undecided(entries).checkpoint()
+        more = max(4, 4 * more)
     first = printed.select("doc_id", "digest").join(classes.select("digest", "first"), "digest").select("doc_id", "first")
     if labels:
         first = first.join(labels.withColumnRenamed("v", "first"), "first", "left").select("doc_id", F.coalesce("label", "first").alias("first"))
     return docs.select("doc_id").join(first, "doc_id", "left").select("doc_id", F.coalesce("first", "doc_id").alias("group_id"))
 
 
-def _shared(entries: DataFrame) -> DataFrame:
-    """Entries (doc, bucket) of buckets that hold more than one document."""
-    several = entries.groupBy("bucket").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low <> high")
+def _undecided(entries: DataFrame) -> DataFrame:
+    """Entries (doc, bucket, label, ...) of buckets that hold more than one group."""
+    several = entries.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
     return entries.join(several.select("bucket"), "bucket", "left_semi")
 
 
-def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs (a, b, ...) that aren't yet in one group."""
-    of_a, of_b = (labels.select(F.col("v").alias(side), F.col("label").alias(f"label_{side}")) for side in "ab")
-    joined = pairs.join(of_a, "a", "left").join(of_b, "b", "left")
-    return joined.where(F.coalesce("label_a", "a") != F.coalesce("label_b", "b")).select(*pairs.columns)
+def _elect(entries: DataFrame, more: int) -> DataFrame:
+    """Mark the best known text of each bucket as elected, and about `more` others. These are the ones
+    with the least hashes, so buckets with the same texts elect the same ones."""
+    best = entries.groupBy("bucket").agg(F.max_by("doc", F.struct("known", "doc")).alias("hub"), F.count("*").alias("size"))
+    chance = F.shiftrightunsigned(F.xxhash64("doc"), 11) * F.lit(2.0**-53)
+    return entries.join(best, "bucket").withColumn("elected", (F.col("doc") == F.col("hub")) | (chance * F.col("size") < more)).drop("hub", "size")
+
+
+def _pairs(marked: DataFrame) -> DataFrame:
+    """Pairs (a, b), a < b, of each elected text with the texts of other groups in its bucket."""
+    hubs = marked.where("elected").select(F.col("bucket").alias("of"), F.col("doc").alias("hub"), F.col("label").alias("hub_label"))
+    beside = marked.join(hubs, F.expr("bucket = of and label <> hub_label"))
+    return beside.select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct()

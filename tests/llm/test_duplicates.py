@@ -12,6 +12,25 @@ def words(n):
     return ["".join(CHANCE.choice("abcdefgh") for _ in range(5)) for _ in range(n)]
 
 
+def groups_of_all_pairs(texts):
+    """The least index of each text's group, with every text compared with every other."""
+    sets = [near_duplicates.weigh(shingles(word_hashes(t or ""))) for t in texts]
+    least = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if least[i] != least[j] and len(sets[i][0]) and len(sets[j][0]) and near_duplicates.similarity(sets[i], sets[j]) >= 0.8:
+                old, new = max(least[i], least[j]), min(least[i], least[j])
+                least = [new if x == old else x for x in least]
+    return dict(enumerate(least))
+
+
+def edited(base, edits, chance):
+    copy = list(base)
+    for at in chance.sample(range(len(base)), edits):
+        copy[at] = f"changed{chance.random()}"
+    return copy
+
+
 def test_groups_equal_those_of_all_pairs(spark):
     texts = [None, "", " \n", "one", "one", "two words"]
     for _ in range(12):
@@ -23,16 +42,19 @@ def test_groups_equal_those_of_all_pairs(spark):
                 copy[CHANCE.randrange(150)] = "changed"
             texts.append(" ".join(copy))
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(0, None, "y")], "doc_id long, text string, group_id string")
-    sets = [near_duplicates.weigh(shingles(word_hashes(t or ""))) for t in texts]
-    least = list(range(len(texts)))
-    for i in range(len(texts)):
-        for j in range(i):
-            if len(sets[i][0]) and len(sets[j][0]) and near_duplicates.similarity(sets[i], sets[j]) >= 0.8 and least[i] != least[j]:
-                old, new = max(least[i], least[j]), min(least[i], least[j])
-                least = [new if x == old else x for x in least]
     rows = near_duplicates.group(docs).collect()
     assert len(rows) == len(texts) + 1
-    assert {r.doc_id: r.group_id for r in rows} == dict(enumerate(least))
+    assert {r.doc_id: r.group_id for r in rows} == groups_of_all_pairs(texts)
+
+
+def test_edited_copies_without_their_original_are_one_group(spark):
+    chance = random.Random(5)
+    base = [f"word{i}" for i in range(304)]
+    texts = [" ".join(edited(base, chance.choice((3, 4, 5)), chance)) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = groups_of_all_pairs(texts)
+    assert len(set(expected.values())) < 5
+    assert {r.doc_id: r.group_id for r in near_duplicates.group(docs).collect()} == expected
 
 
 def test_similarity_is_the_jaccard_index_for_equal_weights():
