@@ -12,8 +12,8 @@ weighted by 1 + ln of how often they occur) is at least 0.8; a group is what lin
 4. Each bucket elects the text that shares most buckets with others, and it is compared with the
    texts of other groups in the bucket. Only then it leaves; texts linked to it stay as partners for
    the other groups. Each time the bucket elects more texts, until all that are left in it are of
-   one group. So thousands of copies cost thousands of comparisons and not their square, and still
-   no two texts of a bucket end in different groups without having been compared.
+   one group. Copies that link early cost few comparisons; texts that share a bucket and end in
+   different groups have all been compared with each other.
 5. Every compared pair is verified on its full shingles.
 
 Texts without words (null, empty, blank) are never linked. Repeated rows share one group.
@@ -152,12 +152,11 @@ def group(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         compared = compared.unionByName(pairs) if compared else pairs
         new = verified(pairs, full, least).select(F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint()
         entries = marked.where("not elected").drop("elected")
-        if new.isEmpty():
-            break
-        links = links.unionByName(new) if links else new
-        labels = connected_components(links).checkpoint()
-        renamed = labels.select(F.col("v").alias("doc"), F.col("label").alias("now"))
-        entries = entries.join(renamed, "doc", "left").withColumn("label", F.coalesce("now", "label")).drop("now")
+        if not new.isEmpty():
+            links = links.unionByName(new) if links else new
+            labels = connected_components(links).checkpoint()
+            renamed = labels.select(F.col("v").alias("doc"), F.col("label").alias("now"))
+            entries = entries.join(renamed, "doc", "left").withColumn("label", F.coalesce("now", "label")).drop("now")
         entries = _undecided(entries).checkpoint()
         more = max(4, 4 * more)
     first = printed.select("doc_id", "digest").join(classes.select("digest", "first"), "digest").select("doc_id", "first")

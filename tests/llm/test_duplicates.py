@@ -57,6 +57,18 @@ def test_edited_copies_without_their_original_are_one_group(spark):
     assert {r.doc_id: r.group_id for r in near_duplicates.group(docs).collect()} == expected
 
 
+def test_a_near_copy_among_pages_of_one_template(spark):
+    chance = random.Random(20)
+    template = [f"word{i}" for i in range(300)]
+    pages = [edited(template, 5, chance) for _ in range(120)]
+    pages.append([w if w.startswith("word") else w + "x" for w in pages[60]])
+    texts = [" ".join(page) for page in pages]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = groups_of_all_pairs(texts)
+    assert expected[120] == expected[60] and len(set(expected.values())) > 100
+    assert {r.doc_id: r.group_id for r in near_duplicates.group(docs).collect()} == expected
+
+
 def test_similarity_is_the_jaccard_index_for_equal_weights():
     a, b = (near_duplicates.weigh(shingles(word_hashes(t), 1)) for t in ("a b c d", "c d e"))
     assert abs(near_duplicates.similarity(a, b) - 2 / 5) < 1e-12
