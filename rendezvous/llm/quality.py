@@ -12,6 +12,7 @@ figures of zero. Ties and repeated rows score alike.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 from itertools import combinations
 from operator import eq
@@ -42,12 +43,12 @@ def measure(text: str) -> tuple[float, ...]:
     coded = text.encode()
     count = np.bincount(np.frombuffer(coded, np.uint8), minlength=256)
     n, size, lines = len(words), len(coded), [x for x in text.split("\n") if x]
-    distinct = set(words)
+    times = Counter(words)
     return (
         np.log1p(n), len(text) / n, *(count[_BYTES[k]].sum() / size for k in ("upper", "digit", "mark")),
         count[124] / n, count[33] / n, count[46] / n,
-        len(distinct) / n**0.8, sum(map(eq, words, words[1:])) / n, np.log1p(n / len(lines)), len(set(lines)) / len(lines),
-        words.count(max(words[: 200 : 10], key=words.count)) / n if n < 2000 else 0.0, size / len(text),
+        len(times) / n**0.8, sum(map(eq, words, words[1:])) / n, np.log1p(n / len(lines)), len(set(lines)) / len(lines),
+        max(times.values()) / n, size / len(text),
     )
 
 

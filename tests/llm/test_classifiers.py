@@ -31,6 +31,13 @@ def _table(spark, label):
     return docs, spark.createDataFrame([(i, y) for i, _, y in good + bad] + [(5000, None)], f"doc_id long, {label} int")
 
 
+def test_the_commonest_word_counts_wherever_it_stands_and_at_any_length():
+    at = quality.FIGURES.index("commonest_share")
+    for n in (20, 300, 5000):
+        words = [f"w{i}" if i % 10 == 0 or i < n // 2 else "again" for i in range(n)]
+        assert quality.measure(" ".join(words))[at] == words.count("again") / n > 0.4
+
+
 def test_quality_of_held_out_texts(spark):
     docs, labels = _table(spark, "quality")
     held_out = remainder("doc_id", 5) == 0
