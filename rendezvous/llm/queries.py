@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, learned_partitions, licences, near_duplicates, packing, passages, pivot_index, quality, token_counts, toxicity
+from . import bpe, learned_partitions, licences, main_text, near_duplicates, packing, passages, pivot_index, quality, token_counts, toxicity
 from .labelled import remainder
 
 THRESHOLD = 0.3  # a score from here on counts as label 1
@@ -94,3 +94,8 @@ def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per licence notice in a document: its paragraph, family and probability."""
     docs = read(spark, tables_dir, "documents")
     return licences.scan(docs, licences.fit_model(docs))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per web page: its main text and how many characters that has."""
+    return main_text.extract(read(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
