@@ -3,7 +3,8 @@
 A pre-token's symbols are merged through a segment tree over its adjacent pairs: every leaf
 holds the merge rank of one pair, the root yields the leftmost pair of lowest rank, and a merge
 changes three leaves, each in logarithmic time. A pre-token of n bytes costs O(n log n), however
-long it is. Encoded pre-tokens are kept in a bounded cache per worker.
+long it is. The pre-tokens that some texts bring up for the first time are merged together, a step for
+all of their trees at a time. Encoded pre-tokens are kept in a bounded cache per worker.
 
 Null and empty texts have no tokens and decode to the empty text. Strings of special tokens
 inside a text become that special token.
@@ -86,6 +87,68 @@ def merge(ids: list[int], pairs: dict[tuple[int, int], tuple[int, int]]) -> list
     return [x for x in ids if x >= 0]
 
 
+class Forest:
+    """Merges many short sequences at once, each through a segment tree of its own.
+
+    Trees of one width lie behind each other in one array, so that a merge step is done for all of them
+    with a few operations on whole arrays.
+    """
+
+    def __init__(self, pairs: dict[tuple[int, int], tuple[int, int]]):
+        keys = np.array([a << 32 | b for a, b in pairs], np.int64)
+        order = np.argsort(keys)
+        self.keys, found = keys[order], np.array(list(pairs.values()), np.int64).reshape(-1, 2)
+        self.ranks = found[order, 0]
+        self.merged = np.zeros(len(pairs) + 1, np.int64)
+        self.merged[found[:, 0] >> 32] = found[:, 1]
+
+    def rank(self, left: np.ndarray, right: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Leaves for pairs that begin at some positions; ids below 0 are no symbols."""
+        if not len(self.keys):
+            return np.full(len(left), _NONE)
+        wanted = left << 32 | right & _AT
+        place = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where((self.keys[place] == wanted) & (left >= 0) & (right >= 0), self.ranks[place] | at, _NONE)
+
+    def merge(self, ids: np.ndarray) -> np.ndarray:
+        """Rows of ids, filled up with -1 to a width that is a power of two and more than any row's length.
+        Merged-away symbols become -1."""
+        rows, width = ids.shape
+        ids, column = ids.ravel().copy(), np.tile(np.arange(width), rows)
+        tree = np.full((rows, 2 * width), _NONE)
+        after = np.append(ids[1:], -1)
+        tree[:, width:] = np.where(column < width - 1, self.rank(ids, after, column), _NONE).reshape(rows, width)
+        level = width
+        while level > 1:
+            level //= 2
+            tree[:, level : 2 * level] = np.minimum(tree[:, 2 * level : 4 * level : 2], tree[:, 2 * level + 1 : 4 * level : 2])
+        tree, following, before = tree.ravel(), column + 1, column - 1
+        row = np.arange(rows)
+        while len(row := row[tree[row * 2 * width + 1] != _NONE]):
+            root, base = row * 2 * width, row * width
+            least = tree[root + 1]
+            i, new = least & _AT, self.merged[least >> 32]
+            gone = following[base + i]
+            right, left = following[base + gone], before[base + i]
+            ids[base + i], ids[base + gone] = new, -1
+            following[base + i] = right
+            inside = right < width
+            before[(base + right)[inside]] = i[inside]
+            next_id = np.where(inside, ids[base + np.minimum(right, width - 1)], -1)
+            tree[root + width + i] = self.rank(new, next_id, i)
+            tree[root + width + gone] = _NONE
+            first = left < 0
+            left = np.where(first, i, left)
+            changed = self.rank(ids[base + left], new, left)
+            tree[root + width + left] = np.where(first, tree[root + width + left], changed)
+            paths = [width + i, width + gone, width + left]
+            for _ in range(width.bit_length() - 1):
+                paths = [x >> 1 for x in paths]
+                for x in paths:
+                    tree[root + x] = np.minimum(tree[root + 2 * x], tree[root + 2 * x + 1])
+        return ids.reshape(rows, width)
+
+
 class ByteBpe:
     """Encoder and decoder of one vocabulary file (the JSON form of public tokenizers)."""
 
@@ -100,6 +163,7 @@ class ByteBpe:
         byte_of = {s: b for b, s in enumerate(symbols)}
         self.bytes_of = {i: bytes(byte_of[c] for c in piece) for piece, i in vocab.items() if all(c in byte_of for c in piece)}
         self.bytes_of |= {i: text.encode() for text, i in self.special.items()}
+        self.forest, self.byte_ids = Forest(self.pairs), np.array(self.of_byte, np.int64)
         self.pre_tokens = WordCache(self.encode_pre_token)
         self.words = WordCache(self._word, 600_000)
 
@@ -107,6 +171,46 @@ class ByteBpe:
         """Its ids as 32-bit integers."""
         return array("i", merge([self.of_byte[b] for b in piece.encode()], self.pairs)).tobytes()
 
+    def learn(self, words: set[str]) -> None:
+        """Put words that follow a blank into the cache, with their pre-tokens merged together."""
+        new = [w for w in words.difference(self.words) if len(w) <= self.words.longest]
+        plain = [w for w in new if w.isalpha()]  # with its space, one pre-token
+        others = [w for w in new if not w.isalpha()]
+        split = [SPLIT.findall(w if w[:1] == "\n" else " " + w) for w in others]
+        pieces = [f" {w}".encode() for w in plain] + [p.encode() for ps in split for p in ps]
+        ends = self._merge_all(pieces, flat := bytearray())
+        last = np.cumsum([1] * len(plain) + [len(ps) for ps in split], dtype=np.int64)
+        at, held = ends[last].tolist(), bytes(flat)
+        self.words.add(zip(plain + others, [held[a:b] for a, b in zip([0, *at], at)]))
+
+    def _merge_all(self, pieces: list[bytes], out: bytearray) -> np.ndarray:
+        """Append the ids of all pieces to `out`, and return where each begins and the last ends."""
+        length = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        start, symbols = np.cumsum(length) - length, self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
+        # Merged ids stay where the first of their bytes was; the others turn into -1.
+        ids = np.full(len(symbols), -1, np.int64)
+        low = 0
+        while low <= max(length, default=-1):
+            width = max(8, 2 * low)
+            some = np.flatnonzero((length >= low) & (length < width))
+            for k in range(0, len(some), max(1, (1 << 20) // width)):
+                few = some[k : k + max(1, (1 << 20) // width)]
+                inside = np.arange(width) < length[few, None]
+                place = (start[few, None] + np.arange(width))[inside]
+                rows = np.full(inside.shape, -1, np.int64)
+                rows[inside] = symbols[place]
+                ids[place] = self.forest.merge(rows)[inside]
+            low = width
+        kept = ids >= 0
+        out += ids[kept].astype(np.int32).tobytes()
+        return 4 * np.concatenate([[0], np.cumsum(kept)])[np.append(start, len(ids))]
+
+    def encode_all(self, batch: list[str]) -> list[bytes]:
+        """The ids of each text, as 32-bit integers."""
+        split = [None if any(s in text for s in self.special) else words_between_blanks(text) for text in batch]
+        self.learn(set().union(*(words[1:] for words in split if words)))
+        return [self._split(words[0]) + b"".join(map(self.words.__getitem__, words[1:])) if words else self.encode(text) for text, words in zip(batch, split)]
+
     def encode(self, text: str) -> bytes:
         if self.special_split and any(s in text for s in self.special):
             return b"".join(
@@ -145,7 +249,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def encode(batches):
         coder = _coder(model, tokenizer_path)
         for batch in slices(batches):
-            coded = [coder.encode(t) for t in texts(batch)]
+            coded = coder.encode_all(texts(batch))
             ends = np.cumsum([0, *(len(c) // 4 for c in coded)], dtype=np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(coded), np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
@@ -167,3 +271,18 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, ids array<int>, text string")
+
+
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """(doc_id, text) -> (doc_id, ids array<int>, text): the ids, and what they decode to."""
+    model = docs.sparkSession.sparkContext.broadcast(read_bytes(tokenizer_path))
+
+    def run(batches):
+        coder = _coder(model, tokenizer_path)
+        for batch in slices(batches):
+            coded = [np.frombuffer(c, np.int32) for c in coder.encode_all(texts(batch))]
+            ends = np.cumsum([0, *map(len, coded)], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(coded) if coded else np.empty(0, np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, pa.array([coder.decode(c.tolist()) for c in coded], pa.string())], ["doc_id", "ids", "text"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, text string")

@@ -265,7 +265,9 @@ def induce(pages: DataFrame) -> DataFrame:
     schema = "host string, shape string, title long, slots array<struct<node:int,digest:long>>"
     pages.select("host", "html").mapInArrow(read, schema).write.parquet(f"{folder}/pages")
     seen = spark.read.schema(schema).parquet(f"{folder}/pages")
-    references = seen.groupBy("host", "shape").count().groupBy("host").agg(F.max_by("shape", F.struct("count", "shape")).alias("reference"))
+    # Stored, so that Spark knows their size: pages of a host aren't gathered in one task to meet them.
+    seen.groupBy("host", "shape").count().groupBy("host").agg(F.max_by("shape", F.struct("count", "shape")).alias("reference")).write.parquet(f"{folder}/references")
+    references = spark.read.schema("host string, reference string").parquet(f"{folder}/references")
     placed = seen.join(references, "host").select("host", "shape", "reference", "title", "slots").mapInArrow(place, "host string, node int, digest long, title long")
     # Counted in two steps, so that a host with very many pages is summed where its pages lie.
     titled = placed.distinct().groupBy("host", "node", "digest").agg(F.count("*").alias("titles"))

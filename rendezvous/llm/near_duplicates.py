@@ -119,16 +119,32 @@ def hashed(docs: DataFrame) -> DataFrame:
 
 
 def verified(pairs: DataFrame, full: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) of document ids whose texts are at least that similar; `full` has their shingles."""
+    """The pairs (a, b) of document ids whose texts are at least that similar; `full` has their shingles.
+
+    Pairs of one bucket are compared together, so each of its texts is sent there once and not with every
+    pair. A bucket of many texts (`size`) is split into cells of about a thousand texts on either side.
+    """
+    blocks = F.ceil(F.col("size") / F.lit(1024))
+    cell = F.xxhash64("bucket", *(F.pmod(F.xxhash64(side), blocks) for side in "ab"))
+    placed = pairs.select(cell.alias("cell"), "a", "b")
+    wanted = placed.select("cell", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sent = wanted.join(full, "doc_id").select("cell", F.col("doc_id").alias("a"), F.lit(None).cast(full.schema["doc_id"].dataType).alias("b"), "shingles")
 
     def compare(batches):
+        present, held = None, {}
         for batch in slices(batches):
-            sides = [[weigh(np.frombuffer(x, np.uint32)) for x in batch.column(c).to_pylist()] for c in ("of_a", "of_b")]
-            yield batch.select(["a", "b"]).filter(pa.array([similarity(x, y) >= least for x, y in zip(*sides)], pa.bool_()))
+            found = []
+            for cell, a, b, text in zip(*(c.to_pylist() for c in batch.columns)):
+                if cell != present:
+                    present, held = cell, {}
+                if b is None:
+                    held[a] = weigh(np.frombuffer(text, np.uint32))
+                found.append(b is not None and similarity(held[a], held[b]) >= least)
+            yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
 
     kind = full.schema["doc_id"].dataType.simpleString()
-    of_a, of_b = (full.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"of_{side}")) for side in "ab")
-    return pairs.join(of_a, "a").join(of_b, "b").mapInArrow(compare, f"a {kind}, b {kind}")
+    rows = sent.unionByName(placed.withColumn("shingles", F.lit(None).cast("binary")))
+    return rows.repartition("cell").sortWithinPartitions("cell", F.col("b").isNotNull()).mapInArrow(compare, f"a {kind}, b {kind}")
 
 
 def group(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -151,7 +167,7 @@ def group(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         pairs = pairs.checkpoint()
         compared = compared.unionByName(pairs) if compared else pairs
         new = verified(pairs, full, least).select(F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint()
-        entries = marked.where("not elected").drop("elected")
+        entries = marked.where("not elected").drop("elected", "size")
         if not new.isEmpty():
             links = links.unionByName(new) if links else new
             labels = connected_components(links).checkpoint()
@@ -176,11 +192,13 @@ def _elect(entries: DataFrame, more: int) -> DataFrame:
     with the least hashes, so buckets with the same texts elect the same ones."""
     best = entries.groupBy("bucket").agg(F.max_by("doc", F.struct("known", "doc")).alias("hub"), F.count("*").alias("size"))
     chance = F.shiftrightunsigned(F.xxhash64("doc"), 11) * F.lit(2.0**-53)
-    return entries.join(best, "bucket").withColumn("elected", (F.col("doc") == F.col("hub")) | (chance * F.col("size") < more)).drop("hub", "size")
+    return entries.join(best, "bucket").withColumn("elected", (F.col("doc") == F.col("hub")) | (chance * F.col("size") < more)).drop("hub")
 
 
 def _pairs(marked: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of each elected text with the texts of other groups in its bucket."""
+    """Pairs (a, b), a < b, of each elected text with the texts of other groups in its bucket; and one of
+    the buckets they share, with its size."""
     hubs = marked.where("elected").select(F.col("bucket").alias("of"), F.col("doc").alias("hub"), F.col("label").alias("hub_label"))
     beside = marked.join(hubs, F.expr("bucket = of and label <> hub_label"))
-    return beside.select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct()
+    both = beside.groupBy(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b"))
+    return both.agg(F.min("bucket").alias("bucket"), F.min_by("size", "bucket").alias("size"))

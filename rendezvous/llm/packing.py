@@ -14,7 +14,6 @@ from __future__ import annotations
 from array import array
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -106,27 +105,39 @@ def pack(pieces: DataFrame, documents: int, window: int = WINDOW, block_document
     def place(batches):
         made = TaskContext.get().partitionId() << 32
         waiting, held = [], 0
-        for rows in batches:
-            full = rows[rows["length"] >= window]
-            yield full.assign(sequence_id=made + np.arange(len(full)), offset=0, padded_length=window)
-            made += len(full)
-            waiting.append(rows[rows["length"] < window])
-            held += len(waiting[-1])
+        for batch in batches:
+            length = batch.column("length").to_numpy()
+            full = batch.filter(pa.array(length >= window))
+            yield _placed(full, made + np.arange(full.num_rows), np.zeros(full.num_rows, np.int64), np.full(full.num_rows, window))
+            made += full.num_rows
+            waiting.append(batch.filter(pa.array(length < window)))
+            held += waiting[-1].num_rows
             if held >= block_documents:
-                packed, made = _packed(pd.concat(waiting), window, made)
-                yield packed
+                made = yield from _packed(waiting, window, made)
                 waiting, held = [], 0
         if held:
-            yield _packed(pd.concat(waiting), window, made)[0]
+            yield from _packed(waiting, window, made)
 
     # Sorted, so that a task run again after a lost executor packs alike.
     dealt = pieces.repartition(max(1, -(-documents // block_documents)), "doc_id", "start").sortWithinPartitions("doc_id", "start")
-    return dealt.mapInPandas(place, T.StructType([*pieces.schema.fields, *added]))
+    return dealt.mapInArrow(place, T.StructType([*pieces.schema.fields, *added]))
 
 
-def _packed(rows: pd.DataFrame, window: int, made: int) -> tuple[pd.DataFrame, int]:
-    """Rows with their places in new sequences, numbered from `made`; and the next free number."""
-    number, offset = best_fit_decreasing(rows["length"].to_numpy(), window)
-    filled = np.bincount(number, weights=rows["length"]).astype(np.int64)
+def _placed(pieces: pa.RecordBatch, sequence: np.ndarray, offset: np.ndarray, padded: np.ndarray) -> pa.RecordBatch:
+    added = {"sequence_id": sequence, "offset": offset, "padded_length": padded}
+    return pa.RecordBatch.from_arrays([*pieces.columns, *(pa.array(x, pa.int64()) for x in added.values())], [*pieces.schema.names, *added])
+
+
+def _packed(waiting: list[pa.RecordBatch], window: int, made: int):
+    """Yield the pieces with their places in new sequences, numbered from `made`; return the next free number.
+
+    Token ids stay in the batches they came in, so no second copy of them is made."""
+    number, offset = best_fit_decreasing(np.concatenate([b.column("length").to_numpy() for b in waiting]), window)
+    filled = np.bincount(number, weights=np.concatenate([b.column("length").to_numpy() for b in waiting])).astype(np.int64)
     padded = np.where(filled & (filled - 1), window, filled)[number]
-    return rows.assign(sequence_id=made + number, offset=offset, padded_length=padded), made + len(filled)
+    at = 0
+    for batch in waiting:
+        to = at + batch.num_rows
+        yield _placed(batch, made + number[at:to], offset[at:to], padded[at:to])
+        at = to
+    return made + len(filled)

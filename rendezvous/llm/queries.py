@@ -28,8 +28,7 @@ def tokenizer(name: str) -> str:
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: number of tokens, digest of the ids joined by commas, digest of the text decoded from them."""
-    path = tokenizer("byte_bpe_50k.json")
-    coded = bpe.decode_ids(bpe.encode_texts(read(spark, tables_dir, "documents"), path), path)
+    coded = bpe.round_trip(read(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"))
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

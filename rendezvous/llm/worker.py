@@ -11,12 +11,17 @@ _BUILT: dict[str, tuple[Any, Any]] = {}
 
 
 def once(name: str, version: Any, build: Callable[[], Any]) -> Any:
-    """Build a value on first use in this worker process and keep it for later tasks. Of each name
-    only the latest version is kept, so a long-lived worker doesn't gather old models."""
-    if name not in _BUILT or _BUILT[name][0] != version:
-        _BUILT.pop(name, None)
-        _BUILT[name] = version, build()
-    return _BUILT[name][1]
+    """Build a value on first use in this worker process and keep it for later tasks. Only the latest
+    version of a name and the two names used last are kept, so a worker that serves one job after
+    another doesn't gather their models and caches."""
+    held = _BUILT.pop(name, None)
+    if held is None or held[0] != version:
+        held = None
+        while len(_BUILT) > 1:
+            del _BUILT[next(iter(_BUILT))]
+        held = version, build()
+    _BUILT[name] = held
+    return held[1]
 
 
 class WordCache(dict):
@@ -30,11 +35,15 @@ class WordCache(dict):
     def __missing__(self, word: str) -> Any:
         value = self.encode(word)
         if len(word) <= self.longest:
-            if len(self) >= self.limit:
-                self.clear()
-            self[word] = value
+            self.add([(word, value)])
         return value
 
+    def add(self, encoded) -> None:
+        """Keep pairs (word, encoded form) that were made elsewhere."""
+        if len(self) >= self.limit:
+            self.clear()
+        self.update(encoded)
+
 
 _BLANK_RUNS = ("  ", "\n\n", " \n", "\n ")
 
