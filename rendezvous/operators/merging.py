@@ -17,6 +17,7 @@ from ..functions.timeutil import MICROS_PER_SECOND, floor_div, micros
 from ..params import MergeParams
 from ..schemas import ENCOUNTER_COLUMNS
 from ..session import ensure_checkpoint_dir
+from .medians import exact_medians
 
 RAW_VALUE_COLUMNS = [
     "start_time",
@@ -197,29 +198,38 @@ def sessionize_encounters(df: DataFrame, min_hours: float = 4.0) -> DataFrame:
     )
 
 
-def merge_raw_intervals(df: DataFrame, min_hours: float = 4.0) -> DataFrame:
+# Raw encounters from which on a session's medians are made by more than one task.
+LARGE_SESSION = 10_000
+
+
+def merge_raw_intervals(df: DataFrame, min_hours: float = 4.0, large_session: int = LARGE_SESSION) -> DataFrame:
     """One merged encounter per vessel-pair session.
 
     Durations weight the mean position; medians are medians of the raw medians;
     point counts are summed after swapping; the start position comes from the
     first row in order and the end position from the first row having the latest
-    end; segment lists are sorted and distinct.
+    end; segment lists are sorted and distinct. All of these are summed where the rows
+    lie but for the medians; those of sessions over `large_session` rows are found by
+    counting ranks, with the same result.
     """
-    s = _sessions(df, min_hours)
+    s = _sessions(df, min_hours).checkpoint()  # read again for the sizes and the large medians
+    key, medians = ["_vessel_1_id", "_vessel_2_id", "session"], ["median_distance_km", "median_speed_knots"]
+    large = s.groupBy(*key).count().where(F.col("count") > large_session).select(*key, F.lit(True).alias("_large")).checkpoint()
+    apart = not large.isEmpty()
+    s = s.join(large, key, "left") if apart else s.withColumn("_large", F.lit(None).cast("boolean"))
     w = (micros("end_time") - micros("start_time")).cast("double") / F.lit(float(MICROS_PER_SECOND))
     s = s.withColumn("_w", w).withColumn("_rad", F.radians("mean_longitude"))
     total = F.greatest(F.sum("_w"), F.lit(1.0))
     # Latest end first, then the pair order: the first row having the greatest end.
     end_key = F.struct((-micros("end_time")).alias("e"), F.col("_ord").alias("o"))
-    merged = s.groupBy("_vessel_1_id", "_vessel_2_id", "session").agg(
+    merged = s.groupBy(*key).agg(
         F.min("start_time").alias("start_time"),
         F.max("end_time").alias("end_time"),
         (F.sum(F.col("_w") * F.col("mean_latitude")) / total).alias("mean_latitude"),
         circular_mean_degrees(
             F.sum(F.col("_w") * F.sin("_rad")) / total, F.sum(F.col("_w") * F.cos("_rad")) / total
         ).alias("mean_longitude"),
-        F.median("median_distance_km").alias("median_distance_km"),
-        F.median("median_speed_knots").alias("median_speed_knots"),
+        *(F.median(F.when(F.col("_large").isNull(), F.col(c))).alias(c) for c in medians),
         F.min_by(F.struct("start_lat", "start_lon"), "_ord").alias("_start"),
         F.min_by(F.struct("end_lat", "end_lon"), end_key).alias("_end"),
         F.sum("_vessel_1_point_count").alias("vessel_1_point_count"),
@@ -227,6 +237,9 @@ def merge_raw_intervals(df: DataFrame, min_hours: float = 4.0) -> DataFrame:
         F.array_sort(F.collect_set("_vessel_1_seg_id")).alias("vessel_1_seg_ids"),
         F.array_sort(F.collect_set("_vessel_2_seg_id")).alias("vessel_2_seg_ids"),
     )
+    if apart:
+        found = exact_medians(s.where("_large"), key, medians).select(*key, *(F.col(c).alias(f"_{c}") for c in medians))
+        merged = merged.join(found, key, "left").withColumns({c: F.coalesce(f"_{c}", c) for c in medians})
     return merged.select(
         "start_time",
         "end_time",

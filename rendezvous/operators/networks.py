@@ -6,12 +6,13 @@ state to the cluster's checkpoint folder every round so the lineage stays short.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timeutil import micros
+from ..functions.timeutil import micros, utc_day
 from ..session import ensure_checkpoint_dir
 from .components import connected_components
 
@@ -89,3 +90,30 @@ def contact_chains(spark: SparkSession, merged: DataFrame, sources: DataFrame) -
         F.timestamp_micros("arrival").alias("first_reach"),
         F.col("hops").cast("int").alias("hops"),
     )
+
+
+def networks_by_day(merged: DataFrame) -> DataFrame:
+    """Per UTC day of encounter start and vessel in one of that day's encounters: its group under the day's
+    links alone, and its network under the links of all days so far. Either is named by its least vessel.
+
+    A day starts from the networks of the day before, each held as links to its least vessel, and adds its
+    own links. Work per day so depends on the number of vessels, not on the encounters of earlier days.
+    """
+    ensure_checkpoint_dir(merged.sparkSession)
+    links = merged.select(utc_day("start_time").alias("day"), F.col("vessel_1_id").alias("src"), F.col("vessel_2_id").alias("dst")).distinct()
+    # A link from every vessel to itself keeps those that only met their own segments.
+    ends = [links.select("day", F.col(c).alias("src"), F.col(c).alias("dst")) for c in ("src", "dst")]
+    links = links.unionByName(ends[0]).unionByName(ends[1]).distinct().checkpoint()
+    groups = connected_components(links.select(F.struct("day", "src").alias("src"), F.struct("day", F.col("dst").alias("src")).alias("dst")))
+    groups = groups.select("v.day", F.col("v.src").alias("vessel_id"), F.col("label.src").alias("group_id")).checkpoint()
+    sizes = groups.groupBy("day", "group_id").agg(F.count("*").alias("group_size"))
+    known, found = None, []
+    for day in sorted(r.day for r in links.select("day").distinct().collect()):
+        today = links.where(F.col("day") == F.lit(day)).select("src", "dst")
+        known = connected_components(today.unionByName(known.select(F.col("v").alias("src"), F.col("label").alias("dst"))) if known else today).checkpoint()
+        size = known.groupBy("label").agg(F.count("*").alias("network_size"))
+        met = today.select(F.col("src").alias("v")).distinct()
+        found.append(known.join(met, "v").join(size, "label").select(F.lit(day).alias("day"), F.col("v").alias("vessel_id"), F.col("label").alias("network_id"), "network_size"))
+    schema = f"day date, vessel_id {merged.schema['vessel_1_id'].dataType.simpleString()}, network_id {merged.schema['vessel_1_id'].dataType.simpleString()}, network_size bigint"
+    networks = reduce(DataFrame.unionByName, found) if found else merged.sparkSession.createDataFrame([], schema)
+    return groups.join(sizes, ["day", "group_id"]).join(networks, ["day", "vessel_id"]).select("day", "vessel_id", "group_id", "group_size", "network_id", "network_size")

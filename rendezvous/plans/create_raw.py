@@ -9,10 +9,12 @@ reads only those days and replaces only their rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.timeutil import days_between
@@ -29,14 +31,17 @@ DESCRIPTION = (
 
 
 def fixes_for_sources(
-    spark: SparkSession, sources: Iterable[str], start, end, watchlist: DataFrame | None = None
+    spark: SparkSession, sources: Iterable[str], start, end, watchlist: DataFrame | None = None, arrived_before: dt.datetime | None = None
 ) -> DataFrame:
     """Fixes of all feeds ('PREFIX::path' or a bare path) for the date range,
-    optionally restricted to listed transmitters before anything else runs."""
+    optionally restricted to listed transmitters and to what had arrived by some time,
+    before anything else runs."""
     frames = []
     for spec in sources:
         prefix, path = parse_source(spec)
         pos = read_positions(spark, path)
+        if arrived_before is not None:
+            pos = pos.where(F.col("ingest_time") < F.lit(arrived_before))
         if watchlist is not None:
             pos = filter_ssvid(pos, watchlist)
         frames.append(positions_as_fixes(pos, start, end, prefix))
@@ -61,8 +66,10 @@ def build_raw_encounters(
     end,
     params: CreateParams = CreateParams(),
     watchlist: DataFrame | None = None,
+    arrived_before: dt.datetime | None = None,
 ) -> DataFrame:
-    return raw_encounters_from_fixes(fixes_for_sources(spark, sources, start, end, watchlist), start, end, params)
+    fixes = fixes_for_sources(spark, sources, start, end, watchlist, arrived_before)
+    return raw_encounters_from_fixes(fixes, start, end, params)
 
 
 def _parameters(sources, start, end, params: CreateParams) -> dict:
@@ -89,12 +96,18 @@ def run_create_raw(
     watchlist: DataFrame | None = None,
     labels: dict | None = None,
     record_metadata: bool = True,
+    arrived_before: dt.datetime | None = None,
 ) -> None:
     """Compute raw encounters for start..end, validate them, replace that date range
-    in the raw table, then record the table metadata."""
+    in the raw table, then record the table metadata. Sources are named tables or paths, with an optional
+    'PREFIX::'; the raw table is created when missing."""
     sources = list(sources)
-    rows = validate_schema(build_raw_encounters(spark, sources, start, end, params, watchlist), schemas.RAW_ENCOUNTERS)
-    raw_store.replace_date_range(spark, rows, raw_table, start, end)
+    raw_store.create_table(spark, raw_table, schemas.RAW_ENCOUNTERS)
+    fixes = fixes_for_sources(spark, sources, start, end, watchlist, arrived_before)
+    # Without messages and stored rows there is nothing to find and nothing to replace.
+    if not (fixes.isEmpty() and raw_store.scan_range(spark, raw_table, start, end).isEmpty()):
+        rows = validate_schema(raw_encounters_from_fixes(fixes, start, end, params), schemas.RAW_ENCOUNTERS)
+        raw_store.replace_date_range(spark, rows, raw_table, start, end)
     if record_metadata:
         raw_store.set_table_metadata(spark, raw_table, DESCRIPTION, _parameters(sources, start, end, params), labels)
 
@@ -111,10 +124,7 @@ def _days_with_rows(spark: SparkSession, sources: list[str], raw_table: str, sta
             utc_day("timestamp").alias("day")
         )
         days = d if days is None else days.unionByName(d)
-    if raw_store.table_exists(spark, raw_table):
-        days = days.unionByName(
-            raw_store.scan_range(spark, raw_table, start, end).select(utc_day("start_time").alias("day"))
-        )
+    days = days.unionByName(raw_store.scan_range(spark, raw_table, start, end).select(utc_day("start_time").alias("day")))
     return {r.day for r in days.distinct().collect()}
 
 
@@ -137,6 +147,7 @@ def run_backfill(
     processed by this call.
     """
     sources = list(sources)
+    raw_store.create_table(spark, raw_table, schemas.RAW_ENCOUNTERS)
     done = raw_store.completed_days(spark, raw_table)
     run_id = uuid.uuid4().hex
     processed = []

@@ -543,7 +543,57 @@ FROM {_SEEN} WHERE timestamp >= TIMESTAMPTZ '2024-03-01 00:00:00+00' AND timesta
 
 APPROX_NOTE = "approximate queries are checked by their error bounds, not by SQL"
 
+# Each day's raw encounters see only what had arrived by the midnight that ends it.
+_ON_TIME = _fixes(extra="AND ingest_time < date_trunc('day', timestamp) + INTERVAL 1 DAY")
+NIGHTLY_ENCOUNTER_UPDATE = f"{_raw_chain(_ON_TIME)},\n{_merge_ctes()}\nSELECT {ENCOUNTER_COLUMNS} FROM final"
+
+_FROM_MEASURES_ON = _merge_ctes()[_merge_ctes().index("measured AS"):]
+HOT_PAIR_SESSIONS = f"""WITH mapped AS (
+    SELECT r.*, m1.vessel_id AS vessel_1_id, m2.vessel_id AS vessel_2_id
+    FROM raw_history r JOIN segment_map_history m1 ON r.vessel_1_seg_id = m1.seg_id JOIN segment_map_history m2 ON r.vessel_2_seg_id = m2.seg_id
+    WHERE start_time::DATE >= coalesce(m1.valid_from, DATE '0001-01-01') AND start_time::DATE <= coalesce(m1.valid_to, DATE '9999-12-31')
+      AND start_time::DATE >= coalesce(m2.valid_from, DATE '0001-01-01') AND start_time::DATE <= coalesce(m2.valid_to, DATE '9999-12-31')),
+{_FROM_MEASURES_ON}
+SELECT {ENCOUNTER_COLUMNS} FROM final"""
+
+_FIRST_DAY = _fixes(extra="AND ingest_time < TIMESTAMPTZ '2024-03-02 00:00:00+00'")
+_FIRST_BUILD = f"{_raw_chain(_FIRST_DAY)},\n{_merge_ctes()}"
+MERGED_TABLE_CHANGES = f"""WITH older AS ({_FIRST_BUILD} SELECT * FROM final), newer AS ({_MERGE_CHAIN} SELECT * FROM final)
+SELECT coalesce(o.vessel_1_id, n.vessel_1_id) AS vessel_1_id, coalesce(o.vessel_2_id, n.vessel_2_id) AS vessel_2_id,
+    coalesce(o.start_time, n.start_time) AS start_time,
+    CASE WHEN o.start_time IS NULL THEN 'added' WHEN n.start_time IS NULL THEN 'removed' ELSE 'changed' END AS change,
+    o.end_time AS old_end_time, n.end_time AS new_end_time
+FROM older o FULL JOIN newer n ON o.vessel_1_id = n.vessel_1_id AND o.vessel_2_id = n.vessel_2_id AND o.start_time = n.start_time
+WHERE o.start_time IS NULL OR n.start_time IS NULL OR o.end_time <> n.end_time OR o.encounter_id <> n.encounter_id
+    OR o.vessel_1_seg_ids <> n.vessel_1_seg_ids OR o.vessel_2_seg_ids <> n.vessel_2_seg_ids
+    OR o.vessel_1_point_count <> n.vessel_1_point_count OR o.vessel_2_point_count <> n.vessel_2_point_count"""
+
+ENCOUNTER_TRACKS = f"""{_MERGE_CHAIN},
+sides AS (
+    SELECT *, 1 AS side, unnest(vessel_1_seg_ids) AS seg_id FROM final
+    UNION ALL SELECT *, 2, unnest(vessel_2_seg_ids) FROM final)
+SELECT encounter_id, vessel_1_id, vessel_2_id, start_time, side, seg_id, r.timestamp, lat, lon, speed, point_density
+FROM sides JOIN resampled r ON r.id = seg_id AND r.timestamp BETWEEN start_time AND end_time"""
+
+LISTED_VESSEL_ENCOUNTERS = f"""{_MERGE_CHAIN},
+listed AS (SELECT DISTINCT seg_id, list_name FROM segment_map JOIN ssvid_watchlist USING (ssvid)),
+lists AS (SELECT DISTINCT list_name FROM listed),
+sides AS (SELECT list_name, f.*,
+    EXISTS (SELECT 1 FROM listed l WHERE l.list_name = s.list_name AND list_contains(vessel_1_seg_ids, l.seg_id)) AS one,
+    EXISTS (SELECT 1 FROM listed l WHERE l.list_name = s.list_name AND list_contains(vessel_2_seg_ids, l.seg_id)) AS two
+    FROM final f CROSS JOIN lists s)
+SELECT list_name, vessel_1_id AS listed_vessel_id, vessel_2_id AS other_vessel_id, start_time, end_time, encounter_id, two AS other_listed
+FROM sides WHERE one AND vessel_1_id <> vessel_2_id
+UNION ALL SELECT list_name, vessel_2_id, vessel_1_id, start_time, end_time, encounter_id, one FROM sides WHERE two AND vessel_1_id <> vessel_2_id
+UNION ALL SELECT list_name, vessel_1_id, vessel_2_id, start_time, end_time, encounter_id, one AND two
+FROM sides WHERE (one OR two) AND vessel_1_id = vessel_2_id"""
+
 ORACLES: dict[str, str] = {
+    "nightly_encounter_update": NIGHTLY_ENCOUNTER_UPDATE,
+    "hot_pair_sessions": HOT_PAIR_SESSIONS,
+    "merged_table_changes": MERGED_TABLE_CHANGES,
+    "encounter_tracks": ENCOUNTER_TRACKS,
+    "listed_vessel_encounters": LISTED_VESSEL_ENCOUNTERS,
     "scan_positions": SCAN_POSITIONS,
     "union_position_feeds": UNION_POSITION_FEEDS,
     "union_segment_maps": UNION_SEGMENT_MAPS,

@@ -15,14 +15,16 @@ session's checkpoint folder and return the table read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.geo import gridcode_normalized, gridcode_raw
-from ..functions.timeutil import in_date_range
+from ..functions.timeutil import days_between, in_date_range
 from ..operators import encounters as enc
-from ..operators import masks, merging, networks, reports, track_stats, tracks
+from ..operators import masks, merging, networks, periods, reports, track_stats, tracks
+from ..operators.changes import table_changes
 from ..operators.proximity import annotate_adjacency as _annotate
 from ..operators.proximity import neighbor_counts as _neighbor_counts
 from ..operators.proximity import proximity_pairs as _pairs
@@ -43,18 +45,21 @@ from ..sources.positions import (
 from ..sources.tables import (
     read_bad_segments,
     read_elevation,
+    read_segment_history,
     read_segment_map,
     read_spatial_measures,
     read_watchlist,
     union_segment_maps as _union_maps,
 )
-from . import create_raw, load_positions, merge
+from . import create_raw, load_positions, merge, nightly
 
 START, END = "2024-03-01", "2024-03-31"
 CREATE = CreateParams()
 MERGE = MergeParams()
 # Cut-off of the earlier run when late data is replayed.
 RERUN_CUTOFF = dt.datetime(2024, 3, 5, tzinfo=dt.timezone.utc)
+# What had arrived when the merged table was first built.
+FIRST_BUILD = dt.datetime(2024, 3, 2, tzinfo=dt.timezone.utc)
 
 
 def table(sf_dir: str, name: str) -> str:
@@ -259,28 +264,28 @@ def _create_into(spark, sf_dir, path, sources=None, watchlist=None, start=START,
 
 
 def create_raw_encounters(spark, sf_dir):
-    return _read_raw(spark, _create_into(spark, sf_dir, work_dir(spark, "raw_encounters")))
+    return _read_raw(spark, _create_into(spark, sf_dir, raw_store.scratch_table(_spark(spark), "raw_encounters")))
 
 
 def create_raw_encounters_two_feeds(spark, sf_dir):
     sources = [f"main::{table(sf_dir, 'positions')}", f"alt::{table(sf_dir, 'positions_alt')}"]
-    return _read_raw(spark, _create_into(spark, sf_dir, work_dir(spark, "raw_two_feeds"), sources))
+    return _read_raw(spark, _create_into(spark, sf_dir, raw_store.scratch_table(_spark(spark), "raw_two_feeds"), sources))
 
 
 def create_raw_encounters_watchlist(spark, sf_dir):
     wl = read_watchlist(_spark(spark), table(sf_dir, "ssvid_watchlist"))
-    return _read_raw(spark, _create_into(spark, sf_dir, work_dir(spark, "raw_watchlist"), watchlist=wl))
+    return _read_raw(spark, _create_into(spark, sf_dir, raw_store.scratch_table(_spark(spark), "raw_watchlist"), watchlist=wl))
 
 
 def write_raw_partitioned(spark, sf_dir):
-    path = work_dir(spark, "raw_partitioned")
-    raw_store.write_partitioned(_raw(spark, sf_dir), path)
+    path = raw_store.scratch_table(_spark(spark), "raw_partitioned")
+    raw_store.append(_raw(spark, sf_dir), path)
     return raw_store.read_table(spark, path)
 
 
 def replace_raw_date_range(spark, sf_dir):
     spark = _spark(spark)
-    path = work_dir(spark, "raw_rerun")
+    path = raw_store.scratch_table(spark, "raw_rerun")
     pos = read_positions(spark, table(sf_dir, "positions"))
     early = pos.where(F.col("ingest_time") < F.lit(RERUN_CUTOFF))
     rows_a = create_raw.raw_encounters_from_fixes(positions_as_fixes(early, START, END), START, END, CREATE)
@@ -293,7 +298,7 @@ def replace_raw_date_range(spark, sf_dir):
 
 def resume_raw_backfill(spark, sf_dir):
     spark = _spark(spark)
-    path = work_dir(spark, "raw_backfill")
+    path = raw_store.scratch_table(spark, "raw_backfill")
     sources = [table(sf_dir, "positions")]
     # A first run stops after three days, as an interrupted backfill would; the
     # second run resumes and completes the range.
@@ -303,7 +308,7 @@ def resume_raw_backfill(spark, sf_dir):
 
 
 def set_table_metadata(spark, sf_dir):
-    path = _create_into(spark, sf_dir, work_dir(spark, "raw_metadata"))
+    path = _create_into(spark, sf_dir, raw_store.scratch_table(_spark(spark), "raw_metadata"))
     meta = raw_store.read_table_metadata(spark, path)
     return spark.createDataFrame(sorted(meta.items()), "key string, value string")
 
@@ -316,7 +321,7 @@ def scan_date_shards(spark, sf_dir):
 
 
 def scan_raw_encounters(spark, sf_dir):
-    path = _create_into(spark, sf_dir, work_dir(spark, "raw_scan"))
+    path = _create_into(spark, sf_dir, raw_store.scratch_table(_spark(spark), "raw_scan"))
     return raw_store.scan_raw_encounters(spark, path, "2024-03-02", "2024-03-03")
 
 
@@ -402,8 +407,8 @@ def unmapped_segment_encounters(spark, sf_dir):
 
 def _merge_job(spark, sf_dir, sources=None, maps=None, params=MERGE, name="merged"):
     spark = _spark(spark)
-    raw_path = _create_into(spark, sf_dir, work_dir(spark, f"{name}_raw"), sources)
-    sink = work_dir(spark, name)
+    raw_path = _create_into(spark, sf_dir, raw_store.scratch_table(_spark(spark), f"{name}_raw"), sources)
+    sink = raw_store.scratch_table(spark, name, ENCOUNTERS)
     merge.run_merge(
         spark,
         raw_path,
@@ -416,7 +421,7 @@ def _merge_job(spark, sf_dir, sources=None, maps=None, params=MERGE, name="merge
         params=params,
         labels={"purpose": "encounters"},
     )
-    return raw_store.read_table(spark, sink, ENCOUNTERS).drop("month")
+    return raw_store.read_table(spark, sink).drop("month")
 
 
 def merge_encounters(spark, sf_dir):
@@ -437,10 +442,34 @@ def merge_encounters_two_feeds(spark, sf_dir):
     return _merge_job(spark, sf_dir, sources, maps, name="merged_two_feeds")
 
 
-def _merged(spark, sf_dir):
+def nightly_encounter_update(spark, sf_dir):
+    """A month of nightly runs over named tables; returns the merged table after the last night."""
+    spark, named = _spark(spark), {}
+    for name in ("positions", "segment_map", "bad_segments", "spatial_measures"):
+        named[name] = f"{name}_{uuid.uuid4().hex[:12]}"
+        spark.catalog.createTable(named[name], path=table(sf_dir, name), source="parquet")
+    raw, merged = raw_store.scratch_table(spark, "nightly_raw"), raw_store.scratch_table(spark, "nightly_merged", ENCOUNTERS)
+    for day in days_between(START, END):
+        nightly.run_night(
+            spark, day, [named["positions"]], raw, [named["segment_map"]], named["spatial_measures"], merged, START,
+            named["bad_segments"], CREATE, MERGE, {"purpose": "encounters"},
+        )
+    return raw_store.read_table(spark, merged).drop("month")
+
+
+def hot_pair_sessions(spark, sf_dir):
+    """Merge the stored raw encounters of a year, with the vessel identities valid on each date."""
+    spark = _spark(spark)
+    raw = spark.read.parquet(table(sf_dir, "raw_history"))
+    known = periods.attach_vessel_ids_at(raw, read_segment_history(spark, table(sf_dir, "segment_map_history")))
+    measured = merging.attach_spatial_measures(known, read_spatial_measures(spark, table(sf_dir, "spatial_measures")), MERGE.normalized_gridcode)
+    return merging.merge_prepared(merging.filter_port_shore(measured, MERGE.min_distance_from_port_m), MERGE)
+
+
+def _merged(spark, sf_dir, arrived_before=None):
     """Merged encounters as one lazy plan (not written)."""
     spark = _spark(spark)
-    raw = _raw(spark, sf_dir).drop("encounter_id")
+    raw = create_raw.build_raw_encounters(spark, [table(sf_dir, "positions")], START, END, CREATE, arrived_before=arrived_before).drop("encounter_id")
     return merging.merge_encounters(
         raw,
         _seg_map(spark, sf_dir),
@@ -495,6 +524,26 @@ def encounter_gaps(spark, sf_dir):
     return reports.encounter_gaps(_merged(spark, sf_dir))
 
 
+def merged_table_changes(spark, sf_dir):
+    """What the merged table gains by the positions that arrived after its first day."""
+    keys, watched = ["vessel_1_id", "vessel_2_id", "start_time"], ["end_time", "encounter_id", "vessel_1_seg_ids", "vessel_2_seg_ids", "vessel_1_point_count", "vessel_2_point_count"]
+    found = table_changes(_merged(spark, sf_dir, FIRST_BUILD), _merged(spark, sf_dir), keys, watched)
+    return found.select(*keys, "change", F.col("old.end_time").alias("old_end_time"), F.col("new.end_time").alias("new_end_time"))
+
+
+def encounter_tracks(spark, sf_dir):
+    return reports.encounter_tracks(_merged(spark, sf_dir), _resampled(spark, sf_dir))
+
+
+def listed_vessel_encounters(spark, sf_dir):
+    watchlist = read_watchlist(_spark(spark), table(sf_dir, "ssvid_watchlist"))
+    return reports.listed_vessel_encounters(_merged(spark, sf_dir), _seg_map(spark, sf_dir), watchlist)
+
+
+def encounter_networks_by_day(spark, sf_dir):
+    return networks.networks_by_day(_merged(spark, sf_dir))
+
+
 def self_encounters(spark, sf_dir):
     return reports.self_encounters(_merged(spark, sf_dir))
 

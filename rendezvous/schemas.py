@@ -88,6 +88,7 @@ RAW_ENCOUNTER_COLUMNS = [f.name for f in RAW_ENCOUNTERS.fields]
 ENCOUNTER_COLUMNS = [f.name for f in ENCOUNTERS.fields]
 
 SEGMENT_MAP = T.StructType([_f("seg_id", S), _f("vessel_id", S), _f("ssvid", S)])
+SEGMENT_HISTORY = T.StructType(list(SEGMENT_MAP.fields) + [_f("valid_from", T.DateType()), _f("valid_to", T.DateType())])
 BAD_SEGMENTS = T.StructType([_f("seg_id", S), _f("reason", S)])
 SPATIAL_MEASURES = T.StructType([_f("gridcode", S), _f("distance_from_shore_m", D), _f("distance_from_port_m", D)])
 ELEVATION_CELLS = T.StructType([_f("row", T.IntegerType()), _f("col", T.IntegerType()), _f("value", D)])

@@ -29,15 +29,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, creating a private one only when the session
-    names none (local runs and tests); clusters set spark.checkpoint.dir."""
+    """Return the checkpoint folder. A session that names none gets one of its own in the warehouse
+    folder, which executors share with the job; clusters should set spark.checkpoint.dir."""
     d = checkpoint_dir(spark)
     if not d:
-        import tempfile
+        import uuid
 
-        d = tempfile.mkdtemp(prefix="rendezvous-ckpt-")
-        spark.sparkContext.setCheckpointDir(d)
-    elif not spark.sparkContext.getCheckpointDir():
+        d = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work/{uuid.uuid4().hex}"
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
     return spark.sparkContext.getCheckpointDir() or d
 

@@ -18,9 +18,17 @@ from ..functions.timeutil import in_date_range, truncate_to_millis
 FIX_COLUMNS = ["id", "timestamp", "lat", "lon", "speed", "course"]
 
 
-def read_positions(spark: SparkSession, path: str) -> DataFrame:
+def read_source(spark: SparkSession, source: str, schema) -> DataFrame:
+    """A source table with its declared columns: a table of the catalogue by name, or Parquet files by
+    their path, which has a slash in it."""
+    if "/" in source:
+        return spark.read.schema(schema).parquet(source)
+    return spark.table(source).select(*(F.col(f.name).cast(f.dataType) for f in schema.fields))
+
+
+def read_positions(spark: SparkSession, source: str) -> DataFrame:
     """Raw position messages with the declared nine-column schema."""
-    return spark.read.schema(schemas.POSITIONS).parquet(path)
+    return read_source(spark, source, schemas.POSITIONS)
 
 
 def parse_source(spec: str) -> tuple[str, str]:

@@ -1,10 +1,20 @@
-"""Encounter tables on Parquet: month-partitioned writes, date-range replacement,
-range scans, day shards, table metadata and a durable log of completed days.
+"""Encounter tables of the catalogue: month partitions that are replaced by a switch, range scans,
+properties and comments; day shards; a durable log of completed days.
 
-A table is a directory of `month=YYYY-MM-01` partitions. Files inside a
-partition are range-partitioned and sorted on start_time, so a scan of a few
-days touches few files. Helper folders start with `_`, which Spark's file
-listing skips, so they never appear as data.
+A table is known by its name and has one partition for each month of start_time. Files inside a
+partition are range-partitioned and sorted on start_time, so a scan of a few days touches few files.
+
+New rows never go into files that readers see. They are written to a folder of their own, and then the
+catalogue is told to look there:
+
+1. The new partitions are written whole.
+2. One table property names them, together with the months to drop. From here on the change is decided.
+3. Each partition's location is switched, and the property is cleared.
+
+A failure before step 2 changes nothing. After it, whoever reads or writes the table next finishes the
+change first, so no reader of this module sees half of it. Tables are external: dropping or switching a
+partition deletes no file, and old versions stay until someone removes them. A table has one writer at a
+time.
 """
 
 from __future__ import annotations
@@ -19,8 +29,11 @@ from pyspark.sql import types as T
 
 from .. import __version__, schemas
 from ..functions.timeutil import as_date, in_date_range, utc_day
+from ..session import work_dir
 
 MONTH = "month"
+_SWITCH = "rendezvous.switch"  # property that holds a decided change: folder, months in it, months to drop
+_OURS = "rendezvous."
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -34,17 +47,48 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a helper folder this module created earlier in the same call."""
-    fs, p = _jvm_fs(spark, path)
-    fs.delete(p, True)
+def _text(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    if not path_exists(spark, path):
-        return False
-    fs, p = _jvm_fs(spark, path)
-    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
+def table_exists(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.tableExists(name)
+
+
+def create_table(spark: SparkSession, name: str, schema: T.StructType, location: str | None = None) -> None:
+    """Create an empty table partitioned by month, unless there is one of this name.
+
+    Column comments come from the schema. Without a location, the files go to a folder with the table's
+    name below that of its database.
+    """
+    if table_exists(spark, name):
+        return
+    if location is None:
+        database, _, table = name.rpartition(".")
+        location = f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri.rstrip('/')}/{table}"
+    columns = [f"`{f.name}` {f.dataType.simpleString()} COMMENT {_text(f.metadata.get('comment', ''))}" for f in schema.fields]
+    spark.sql(
+        f"CREATE TABLE {name} ({', '.join(columns)}, {MONTH} DATE COMMENT 'First day of the UTC month of start_time') "
+        f"USING parquet PARTITIONED BY ({MONTH}) LOCATION {_text(location)}"
+    )
+
+
+def scratch_table(spark: SparkSession, label: str, schema: T.StructType = schemas.RAW_ENCOUNTERS) -> str:
+    """A new empty table with its files in the shared work folder."""
+    name = f"{label}_{uuid.uuid4().hex[:12]}"
+    create_table(spark, name, schema, work_dir(spark, label))
+    return name
+
+
+def location(spark: SparkSession, name: str) -> str:
+    """The folder of a table's files."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return rows[-1]["data_type"].rstrip("/")
+
+
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
 
 
 def month_of(ts_col: str = "start_time"):
@@ -73,120 +117,119 @@ def _clustered(df: DataFrame) -> DataFrame:
     return df.repartitionByRange("start_time").sortWithinPartitions(MONTH, "start_time")
 
 
-def write_partitioned(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Write encounters partitioned by month of start_time, clustered by start_time.
-    The table is created when missing."""
-    _clustered(with_month(df) if MONTH not in df.columns else df).write.mode(mode).partitionBy(MONTH).parquet(path)
+def finish_switch(spark: SparkSession, name: str) -> bool:
+    """Complete a decided change that was interrupted; tells whether there was one. Doing it twice is harmless."""
+    decided = _properties(spark, name).get(_SWITCH)
+    if not decided:
+        return False
+    change = json.loads(decided)
+    for month in change["written"]:
+        place = _text(f"{change['folder']}/{MONTH}={month}")
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({MONTH} = DATE'{month}') LOCATION {place}")
+        spark.sql(f"ALTER TABLE {name} PARTITION ({MONTH} = DATE'{month}') SET LOCATION {place}")
+    for month in change["dropped"]:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({MONTH} = DATE'{month}')")
+    spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ({_text(_SWITCH)})")
+    spark.catalog.refreshTable(name)
+    return True
+
+
+def _write_version(spark: SparkSession, name: str, rows: DataFrame) -> tuple[str, set[str]]:
+    """Write rows, which have a month column, to a new folder of the table; return it and its months."""
+    folder = f"{location(spark, name)}/versions/{uuid.uuid4().hex}"
+    _clustered(rows).write.partitionBy(MONTH).parquet(folder)
+    fs, path = _jvm_fs(spark, folder)
+    return folder, {s.getPath().getName().removeprefix(f"{MONTH}=") for s in fs.listStatus(path) if s.isDirectory()}
+
+
+def _switch(spark: SparkSession, name: str, folder: str, written: set[str], months: set[str]) -> None:
+    """Let the table find these months in the folder, or nowhere if they aren't written there."""
+    change = {"folder": folder, "written": sorted(written), "dropped": sorted(months - written)}
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({_text(_SWITCH)} = {_text(json.dumps(change))})")
+    finish_switch(spark, name)
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType = schemas.RAW_ENCOUNTERS) -> DataFrame:
-    """Read a month-partitioned encounter table with its declared schema."""
-    full = T.StructType(list(schema.fields) + [T.StructField(MONTH, T.DateType(), True)])
-    return spark.read.schema(full).parquet(path)
+def _months_of(spark: SparkSession, name: str) -> set[str]:
+    return {r.partition.partition("=")[2] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
 
 
-def scan_range(spark: SparkSession, path: str, start, end, schema: T.StructType = schemas.RAW_ENCOUNTERS) -> DataFrame:
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """All rows, with their month."""
+    finish_switch(spark, name)
+    return spark.table(name)
+
+
+def scan_range(spark: SparkSession, name: str, start, end) -> DataFrame:
     """Rows whose start_time falls on the inclusive UTC dates; the month predicate
     prunes partitions and the time predicate is pushed into the Parquet scan."""
     months = months_in_range(start, end)
-    return read_table(spark, path, schema).where(
+    return read_table(spark, name).where(
         F.col(MONTH).between(F.lit(months[0]), F.lit(months[-1])) & in_date_range("start_time", start, end)
     )
 
 
-def scan_raw_encounters(spark: SparkSession, path: str, start, end) -> DataFrame:
+def scan_raw_encounters(spark: SparkSession, name: str, start, end) -> DataFrame:
     """Raw encounters of a date range (by start_time), without their ids."""
-    return scan_range(spark, path, start, end).drop("encounter_id", MONTH)
+    return scan_range(spark, name, start, end).drop("encounter_id", MONTH)
+
+
+def append(df: DataFrame, name: str) -> None:
+    """Add encounters to their months, clustered by start_time."""
+    spark = df.sparkSession
+    finish_switch(spark, name)
+    folder, months = _write_version(spark, name, with_month(df))
+    if months & _months_of(spark, name):
+        old = spark.table(name)
+        added = spark.read.schema(old.schema).parquet(folder)
+        rows = old.where(F.col(MONTH).isin([dt.date.fromisoformat(m) for m in months])).unionByName(added)
+        folder, months = _write_version(spark, name, rows)
+    _switch(spark, name, folder, months, months)
 
 
-def replace_date_range(spark: SparkSession, new_rows: DataFrame, path: str, start, end) -> None:
+def replace_date_range(spark: SparkSession, new_rows: DataFrame, name: str, start, end) -> None:
     """Replace the rows whose start_time date lies in start..end by new_rows.
 
-    Rows of other dates are kept. The kept rows of the affected months and the
-    new rows are first staged as a complete Parquet table inside the target
-    (under `_staging`), then the affected months are swapped in. A failure while
-    staging leaves the table unchanged. After a failure during the swap the staged
-    copy stays, and the next replacement completes the swap before it reads the
-    table. A month that ends up with no rows becomes an empty file set: folders made
-    by earlier runs are never deleted.
+    Rows of other dates are kept. A month that is left without rows loses its partition.
     """
-    finish_interrupted_swaps(spark, path)
-    new_rows = with_month(new_rows) if MONTH not in new_rows.columns else new_rows
     months = months_in_range(start, end)
-    staged = new_rows
-    if table_exists(spark, path):
-        old = read_table(spark, path).where(F.col(MONTH).isin(months))
-        kept = old.where(~in_date_range("start_time", start, end))
-        staged = kept.unionByName(new_rows.select(*old.columns))
-    staging = f"{path.rstrip('/')}/_staging/run-{uuid.uuid4().hex}"
-    _clustered(staged).write.mode("error").partitionBy(MONTH).parquet(staging)
-    # Written last: a staged copy with this list is complete and must replace these months.
-    spark.createDataFrame([(m,) for m in months], "month date").coalesce(1).write.json(f"{staging}/_months")
-    _swap_in(spark, path, staging)
-    remove_own_folder(spark, staging)
-
-
-def _swap_in(spark: SparkSession, path: str, staging: str) -> None:
-    """Replace the months of a complete staged copy. Doing it twice gives the same table."""
-    staged = read_table(spark, staging)
-    months = {r.month for r in spark.read.schema("month date").json(f"{staging}/_months").collect()}
-    present = {r[0] for r in staged.select(MONTH).distinct().collect()}
-    (
-        staged.sortWithinPartitions(MONTH, "start_time")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH)
-        .parquet(path)
-    )
-    for m in sorted(months - present):
-        if path_exists(spark, f"{path.rstrip('/')}/{MONTH}={m.isoformat()}"):
-            staged.limit(0).drop(MONTH).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{MONTH}={m.isoformat()}")
-
-
-def finish_interrupted_swaps(spark: SparkSession, path: str) -> int:
-    """Complete the swaps that a failure left half done, and return how many there were. Their staged
-    copies are marked as done and stay; nothing reads them again."""
-    base = f"{path.rstrip('/')}/_staging"
-    if not path_exists(spark, base):
-        return 0
-    fs, p = _jvm_fs(spark, base)
-    finished = 0
-    for status in sorted(fs.listStatus(p), key=lambda s: s.getModificationTime()):
-        staging = status.getPath().toString()
-        if path_exists(spark, f"{staging}/_months/_SUCCESS") and not path_exists(spark, f"{staging}/_done"):
-            _swap_in(spark, path, staging)
-            spark.range(1).write.json(f"{staging}/_done")
-            finished += 1
-    return finished
-
-
-def overwrite_table(df: DataFrame, path: str) -> None:
+    old = read_table(spark, name).where(F.col(MONTH).isin(months))
+    kept = old.where(~in_date_range("start_time", start, end))
+    folder, written = _write_version(spark, name, kept.unionByName(with_month(new_rows)))
+    _switch(spark, name, folder, written, {m.isoformat() for m in months})
+
+
+def overwrite_table(df: DataFrame, name: str) -> None:
     """Replace a whole table (the merged encounters), months without new rows included."""
-    _clustered(with_month(df)).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(MONTH).parquet(path)
+    spark = df.sparkSession
+    finish_switch(spark, name)
+    folder, written = _write_version(spark, name, with_month(df))
+    _switch(spark, name, folder, written, _months_of(spark, name))
 
 
 def set_table_metadata(
-    spark: SparkSession, path: str, description: str, parameters: dict | None = None, labels: dict | None = None
+    spark: SparkSession, name: str, description: str, parameters: dict | None = None, labels: dict | None = None
 ) -> None:
-    """Record code version, description, parameters and key=value labels beside the
-    data (in `_table_metadata`, invisible to readers of the rows)."""
-    props = {
-        "version": __version__,
-        "description": description,
-        "parameters": json.dumps(parameters or {}, sort_keys=True, default=str),
-        "recorded_at": dt.datetime.now(dt.timezone.utc).isoformat(),
-    }
-    props.update({f"label.{k}": str(v) for k, v in (labels or {}).items()})
-    rows = sorted(props.items())
-    df = spark.createDataFrame(rows, "key string, value string").coalesce(1)
-    df.write.mode("overwrite").json(f"{path.rstrip('/')}/_table_metadata")
-
-
-def read_table_metadata(spark: SparkSession, path: str) -> dict:
-    meta = f"{path.rstrip('/')}/_table_metadata"
-    if not path_exists(spark, meta):
+    """Describe a table in the catalogue: its comment, and as properties the code version, the parameters
+    of the run, when it ended, and key=value labels. Labels of earlier runs go."""
+    new = {
+        f"{_OURS}version": __version__,
+        f"{_OURS}parameters": json.dumps(parameters or {}, sort_keys=True, default=str),
+        f"{_OURS}recorded_at": dt.datetime.now(dt.timezone.utc).isoformat(),
+    } | {f"{_OURS}label.{k}": str(v) for k, v in (labels or {}).items()}
+    old = [k for k in _properties(spark, name) if k.startswith(f"{_OURS}label.") and k not in new]
+    if old:
+        spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ({', '.join(map(_text, old))})")
+    spark.sql(f"COMMENT ON TABLE {name} IS {_text(description)}")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({', '.join(f'{_text(k)} = {_text(v)}' for k, v in new.items())})")
+
+
+def read_table_metadata(spark: SparkSession, name: str) -> dict[str, str]:
+    """What set_table_metadata recorded: description, version, parameters, recorded_at, label.*"""
+    found = {k.removeprefix(_OURS): v for k, v in _properties(spark, name).items() if k.startswith(_OURS) and k != _SWITCH}
+    if not found:
         return {}
-    return {r.key: r.value for r in spark.read.schema("key string, value string").json(meta).collect()}
+    comment = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Comment'").collect()
+    return found | {"description": comment[-1]["data_type"] if comment else ""}
 
 
 # Day-sharded tables (one shard per UTC day).
@@ -223,15 +266,13 @@ def read_date_shards(spark: SparkSession, path: str, schema: T.StructType, start
 _PROGRESS_SCHEMA = "day date, run_id string, finished_at timestamp"
 
 
-def completed_days(spark: SparkSession, path: str) -> set[dt.date]:
-    log = f"{path.rstrip('/')}/_progress"
+def completed_days(spark: SparkSession, name: str) -> set[dt.date]:
+    log = f"{location(spark, name)}/progress"
     if not path_exists(spark, log):
         return set()
     return {r.day for r in spark.read.schema(_PROGRESS_SCHEMA).json(log).select("day").distinct().collect()}
 
 
-def record_completed_day(spark: SparkSession, path: str, day: dt.date, run_id: str) -> None:
+def record_completed_day(spark: SparkSession, name: str, day: dt.date, run_id: str) -> None:
     row = [(day, run_id, dt.datetime.now(dt.timezone.utc))]
-    spark.createDataFrame(row, _PROGRESS_SCHEMA).coalesce(1).write.mode("append").json(
-        f"{path.rstrip('/')}/_progress"
-    )
+    spark.createDataFrame(row, _PROGRESS_SCHEMA).coalesce(1).write.mode("append").json(f"{location(spark, name)}/progress")

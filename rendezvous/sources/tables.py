@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from .positions import parse_source
+from .positions import parse_source, read_source
 
 
-def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+def read_segment_map(spark: SparkSession, path: str) -> DataFrame:
+    return read_source(spark, path, schemas.SEGMENT_MAP)
 
 
-def read_segment_map(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, schemas.SEGMENT_MAP)
+def read_segment_history(spark: SparkSession, path: str) -> DataFrame:
+    """Segment map with the dates on which each identity holds."""
+    return read_source(spark, path, schemas.SEGMENT_HISTORY)
 
 
 def union_segment_maps(spark: SparkSession, sources: Iterable[str]) -> DataFrame:
@@ -33,16 +34,16 @@ def union_segment_maps(spark: SparkSession, sources: Iterable[str]) -> DataFrame
 
 
 def read_bad_segments(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, schemas.BAD_SEGMENTS)
+    return read_source(spark, path, schemas.BAD_SEGMENTS)
 
 
 def read_spatial_measures(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, schemas.SPATIAL_MEASURES)
+    return read_source(spark, path, schemas.SPATIAL_MEASURES)
 
 
 def read_elevation(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, schemas.ELEVATION_CELLS)
+    return read_source(spark, path, schemas.ELEVATION_CELLS)
 
 
 def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
-    return read_table(spark, path, schemas.WATCHLIST)
+    return read_source(spark, path, schemas.WATCHLIST)

@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = [
     "positions", "positions_alt", "segment_map", "segment_map_alt", "bad_segments",
-    "spatial_measures", "elevation_cells", "ssvid_watchlist",
+    "spatial_measures", "elevation_cells", "ssvid_watchlist", "raw_history", "segment_map_history",
 ]
 
 

@@ -32,6 +32,7 @@ CHECKED = [
     "annotate_adjacency",
     "track_gaps",
     "segment_day_coverage",
+    "hot_pair_sessions",
 ]
 
 RUN_NAMES = {"gridcode_raw": "gridcode_raw_codes"}

@@ -103,9 +103,9 @@ def _raw_row(seg1, seg2, start, minutes=90, lat=10.0, lon=20.0):
     return (f"id-{seg1}-{seg2}-{start:%d%H%M}", start, end, lat, lon, 0.1, 1.0, lat, lon, lat, lon, seg1, 5, seg2, 6)
 
 
-def test_replace_date_range_idempotent(spark, scratch):
+def test_replace_date_range_idempotent(spark):
     d = lambda day, h=6: dt.datetime(2024, 3, day, h, tzinfo=UTC)
-    table = f"{scratch}/raw"
+    table = raw_store.scratch_table(spark, "raw")
     first = spark.createDataFrame([_raw_row("a", "b", d(1)), _raw_row("a", "b", d(2)), _raw_row("c", "d", d(3))],
                                   schemas.RAW_ENCOUNTERS)
     raw_store.replace_date_range(spark, first, table, "2024-03-01", "2024-03-31")
@@ -119,11 +119,12 @@ def test_replace_date_range_idempotent(spark, scratch):
     assert raw_store.read_table(spark, table).count() == 0
 
 
-def test_scan_range_by_start_date(spark, scratch):
+def test_scan_range_by_start_date(spark):
     d = lambda day, h: dt.datetime(2024, 3, day, h, tzinfo=UTC)
     rows = [_raw_row("a", "b", d(1, 23), minutes=120), _raw_row("c", "d", d(2, 1))]
-    raw_store.write_partitioned(spark.createDataFrame(rows, schemas.RAW_ENCOUNTERS), f"{scratch}/t")
-    got = raw_store.scan_raw_encounters(spark, f"{scratch}/t", "2024-03-02", "2024-03-02").collect()
+    table = raw_store.scratch_table(spark, "raw")
+    raw_store.append(spark.createDataFrame(rows, schemas.RAW_ENCOUNTERS), table)
+    got = raw_store.scan_raw_encounters(spark, table, "2024-03-02", "2024-03-02").collect()
     assert [r.vessel_1_seg_id for r in got] == ["c"]
 
 
