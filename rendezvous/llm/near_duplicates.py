@@ -9,12 +9,13 @@ weighted by 1 + ln of how often they occur) is at least 0.8; a group is what lin
    the work per shingle is small. Two texts agree on a register with the probability that is their
    similarity.
 3. Banding: 25 bands of 5 registers; at a similarity of 0.8, one pair in 20,000 shares no band.
-4. Each bucket elects the text that shares most buckets with others, and it is compared with the
-   texts of other groups in the bucket. Only then it leaves; texts linked to it stay as partners for
-   the other groups. Each time the bucket elects more texts, until all that are left in it are of
-   one group. Copies that link early cost few comparisons; texts that share a bucket and end in
-   different groups have all been compared with each other.
-5. Every compared pair is verified on its full shingles.
+4. The texts of a bucket meet in one task, or in several if there are many, and are compared on their full
+   shingles. Texts that links already join there aren't compared again, and a pair is compared in the first
+   bucket it shares alone. So a group of copies costs few comparisons, no pair is lost, and only links leave
+   the task.
+
+Texts just under the similarity all have to be compared with each other, which takes time with the square
+of their number in a bucket, but neither disk nor memory.
 
 Texts without words (null, empty, blank) are never linked. Repeated rows share one group.
 """
@@ -26,6 +27,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from ..operators.components import connected_components
 from ..session import ensure_checkpoint_dir
@@ -74,6 +76,9 @@ def band_keys(signed: np.ndarray) -> np.ndarray:
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Probability Jaccard similarity of two weighted sets: the sum, over common elements i, of
     1 / sum over all j of max(a_j / a_i, b_j / b_i). With equal weights this is the Jaccard index."""
+    if a[1].max(initial=1) == b[1].max(initial=1) == 1:
+        common = len(np.intersect1d(a[0], b[0], assume_unique=True))
+        return common / max(1, len(a[0]) + len(b[0]) - common)
     every = np.union1d(a[0], b[0])
     x, y = np.zeros(len(every)), np.zeros(len(every))
     x[np.searchsorted(every, a[0])], y[np.searchsorted(every, b[0])] = a[1], b[1]
@@ -118,33 +123,68 @@ def hashed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, shingles binary")
 
 
-def verified(pairs: DataFrame, full: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) of document ids whose texts are at least that similar; `full` has their shingles.
+def linked(bands: np.ndarray, bucket: int, side: np.ndarray, weighed: list, least: float) -> list[tuple[int, int]]:
+    """Links (x, y) that join the similar ones among the texts of a bucket.
 
-    Pairs of one bucket are compared together, so each of its texts is sent there once and not with every
-    pair. A bucket of many texts (`size`) is split into cells of about a thousand texts on either side.
+    side: texts are compared with those of the other side, or with all if there is only one side.
+    """
+    before = bands[:, : np.flatnonzero(bands[0] == bucket)[0]]
+    two, label, found = side.min() != side.max(), np.arange(len(side)), []
+    for y in range(1, len(side)):
+        open_to = ~(before[:y] == before[y]).any(1) & (label[:y] != label[y])
+        if two:
+            open_to &= side[:y] != side[y]
+        waiting = np.flatnonzero(open_to)
+        while len(waiting):
+            x, waiting = waiting[0], waiting[1:]
+            if similarity(weighed[x], weighed[y]) >= least:
+                found.append((int(x), y))
+                label[label == label[y]] = label[x]
+                waiting = waiting[label[waiting] != label[y]]
+    return found
+
+
+def links(classes: DataFrame, docs: DataFrame, least: float, block: int = 1024) -> DataFrame:
+    """(first, bands) -> links (src, dst) between similar texts that share a bucket.
+
+    A bucket of more than `block` texts is cut into blocks, and each two blocks meet in a task of their own.
     """
-    blocks = F.ceil(F.col("size") / F.lit(1024))
-    cell = F.xxhash64("bucket", *(F.pmod(F.xxhash64(side), blocks) for side in "ab"))
-    placed = pairs.select(cell.alias("cell"), "a", "b")
-    wanted = placed.select("cell", F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sent = wanted.join(full, "doc_id").select("cell", F.col("doc_id").alias("a"), F.lit(None).cast(full.schema["doc_id"].dataType).alias("b"), "shingles")
+    entries = classes.select("first", F.explode("bands").alias("bucket"))
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    entries = entries.join(shared, "bucket").checkpoint()
+    wanted = entries.select("first").distinct().join(classes, "first").select(F.col("first").alias("doc_id"), "bands")
+    full = hashed(docs.join(wanted, "doc_id", "left_semi")).join(wanted, "doc_id").withColumnRenamed("doc_id", "first")
+    blocks = F.ceil(F.col("size") / F.lit(block))
+    placed = entries.withColumn("side", F.pmod(F.xxhash64("first"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    placed = placed.withColumn("cell", F.xxhash64("bucket", F.least("side", "other"), F.greatest("side", "other")))
+    met = placed.select("cell", "bucket", "side", "first").join(full, "first").select("cell", "bucket", "side", "first", "bands", "shingles")
 
     def compare(batches):
-        present, held = None, {}
+        cell, rows = None, []
         for batch in slices(batches):
             found = []
-            for cell, a, b, text in zip(*(c.to_pylist() for c in batch.columns)):
-                if cell != present:
-                    present, held = cell, {}
-                if b is None:
-                    held[a] = weigh(np.frombuffer(text, np.uint32))
-                found.append(b is not None and similarity(held[a], held[b]) >= least)
-            yield batch.select(["a", "b"]).filter(pa.array(found, pa.bool_()))
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if row[:2] != cell:
+                    found += decide(rows)
+                    cell, rows = row[:2], []
+                rows.append(row)
+            yield linked_batch(found)
+        yield linked_batch(decide(rows))
+
+    def decide(rows):
+        if len(rows) < 2:
+            return []
+        bands, side = np.array([r[4] for r in rows], np.int64), np.array([r[2] for r in rows])
+        found = linked(bands, rows[0][1], side, [weigh(np.frombuffer(r[5], np.uint32)) for r in rows], least)
+        return [(rows[x][3], rows[y][3]) for x, y in found]
 
-    kind = full.schema["doc_id"].dataType.simpleString()
-    rows = sent.unionByName(placed.withColumn("shingles", F.lit(None).cast("binary")))
-    return rows.repartition("cell").sortWithinPartitions("cell", F.col("b").isNotNull()).mapInArrow(compare, f"a {kind}, b {kind}")
+    of_id = met.schema["first"].dataType
+    arrow = to_arrow_type(of_id)
+
+    def linked_batch(found):
+        return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], arrow) for k in (0, 1)], ["src", "dst"])
+
+    return met.repartition("cell").sortWithinPartitions("cell", "bucket", "first").mapInArrow(compare, f"src {of_id.simpleString()}, dst {of_id.simpleString()}")
 
 
 def group(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -152,53 +192,7 @@ def group(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     printed = fingerprints(docs).checkpoint()
     classes = printed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.first("bands").alias("bands")).checkpoint()
-    entries = classes.select(F.col("first").alias("doc"), F.explode("bands").alias("bucket"), F.col("first").alias("label"))
-    entries = _undecided(entries).checkpoint()
-    full = hashed(docs.join(entries.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")).checkpoint()
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
-    known = entries.join(sizes, "bucket").groupBy("doc").agg(F.sum("size").alias("known"))
-    entries = entries.join(known, "doc").checkpoint()
-    links, labels, compared, more = None, None, None, 0
-    while not entries.isEmpty():
-        marked = _elect(entries, more).checkpoint()
-        pairs = _pairs(marked)
-        if compared:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        compared = compared.unionByName(pairs) if compared else pairs
-        new = verified(pairs, full, least).select(F.col("a").alias("src"), F.col("b").alias("dst")).checkpoint()
-        entries = marked.where("not elected").drop("elected", "size")
-        if not new.isEmpty():
-            links = links.unionByName(new) if links else new
-            labels = connected_components(links).checkpoint()
-            renamed = labels.select(F.col("v").alias("doc"), F.col("label").alias("now"))
-            entries = entries.join(renamed, "doc", "left").withColumn("label", F.coalesce("now", "label")).drop("now")
-        entries = _undecided(entries).checkpoint()
-        more = max(4, 4 * more)
+    labels = connected_components(links(classes, docs, least).distinct().checkpoint())
     first = printed.select("doc_id", "digest").join(classes.select("digest", "first"), "digest").select("doc_id", "first")
-    if labels:
-        first = first.join(labels.withColumnRenamed("v", "first"), "first", "left").select("doc_id", F.coalesce("label", "first").alias("first"))
+    first = first.join(labels.withColumnRenamed("v", "first"), "first", "left").select("doc_id", F.coalesce("label", "first").alias("first"))
     return docs.select("doc_id").join(first, "doc_id", "left").select("doc_id", F.coalesce("first", "doc_id").alias("group_id"))
-
-
-def _undecided(entries: DataFrame) -> DataFrame:
-    """Entries (doc, bucket, label, ...) of buckets that hold more than one group."""
-    several = entries.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
-    return entries.join(several.select("bucket"), "bucket", "left_semi")
-
-
-def _elect(entries: DataFrame, more: int) -> DataFrame:
-    """Mark the best known text of each bucket as elected, and about `more` others. These are the ones
-    with the least hashes, so buckets with the same texts elect the same ones."""
-    best = entries.groupBy("bucket").agg(F.max_by("doc", F.struct("known", "doc")).alias("hub"), F.count("*").alias("size"))
-    chance = F.shiftrightunsigned(F.xxhash64("doc"), 11) * F.lit(2.0**-53)
-    return entries.join(best, "bucket").withColumn("elected", (F.col("doc") == F.col("hub")) | (chance * F.col("size") < more)).drop("hub")
-
-
-def _pairs(marked: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of each elected text with the texts of other groups in its bucket; and one of
-    the buckets they share, with its size."""
-    hubs = marked.where("elected").select(F.col("bucket").alias("of"), F.col("doc").alias("hub"), F.col("label").alias("hub_label"))
-    beside = marked.join(hubs, F.expr("bucket = of and label <> hub_label"))
-    both = beside.groupBy(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b"))
-    return both.agg(F.min("bucket").alias("bucket"), F.min_by("size", "bucket").alias("size"))
