@@ -77,6 +77,7 @@ TEMPLATES = {
 }
 FAMILIES = tuple(TEMPLATES)
 _WORDS = re.compile(r"[^\W_]+")
+_MARKS = re.compile(r"^\s*(?:/?\*+/?|//+|#+|;+|%+|--+|<!--|REM\b)|(?:\*/|-->)\s*$")
 
 
 def runs(text: str, longest: int = 3) -> list[str]:
@@ -160,14 +161,35 @@ def train(others: list[str], copies: int = 20) -> Model:
 
 
 def fit_model(docs: DataFrame, sample_rows: int = 1_000) -> Model:
-    """Learn what ordinary paragraphs look like from at most `sample_rows` documents, up to ten paragraphs each."""
+    """Learn what ordinary paragraphs look like from at most `sample_rows` documents, up to ten lines each and
+    2000 characters of a line."""
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     lines = docs.join(chosen, "doc_id").select(F.explode(F.slice(F.split("text", "\n"), 1, 10)).alias("line"))
     return train(sorted(r["line"] for r in lines.select(F.substring("line", 1, 2000).alias("line")).collect()))
 
 
+def paragraphs(text: str):
+    """(number of its first line, text, lines) of each line, and of lines in a row without the marks of comments."""
+    together: list[str] = []
+    for number, line in enumerate([*text.split("\n"), ""]):
+        bare = _MARKS.sub("", line).strip()
+        if bare:
+            together.append(bare)
+            yield number, line, 1
+        else:
+            if len(together) > 1:
+                yield number - len(together), " ".join(together), len(together)
+            together = []
+
+
 def scan(docs: DataFrame, model: Model) -> DataFrame:
-    """(doc_id, text) -> a row per notice: doc_id, paragraph (from 0), family, probability, agreement, confirmed."""
+    """(doc_id, text) -> a row per notice: doc_id, paragraph (its first line, from 0), family, probability,
+    agreement, confirmed.
+
+    A notice can be one line or several up to an empty one, also inside a comment. One of several lines
+    counts only if its wording agrees, as ordinary lines may surround it, and if none of its lines is a
+    notice by itself.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
@@ -177,9 +199,14 @@ def scan(docs: DataFrame, model: Model) -> DataFrame:
             for i, text in enumerate(texts(batch)):
                 if keys.isdisjoint(_WORDS.findall(text.lower())):
                     continue
-                for number, line in enumerate(text.split("\n")):
-                    if not keys.isdisjoint(_WORDS.findall(line.lower())) and (judged := judge(line)):
-                        found.append((i, number, *judged))
+                confirmed = -1  # last line that is a notice by itself
+                for number, paragraph, lines in paragraphs(text):
+                    if lines > 1 and confirmed >= number:
+                        continue
+                    if not keys.isdisjoint(_WORDS.findall(paragraph.lower())) and (judged := judge(paragraph)):
+                        if lines == 1 or judged[2] >= 0.5:
+                            found.append((i, number, *judged))
+                            confirmed = number if judged[2] >= 0.5 else confirmed
             row, number, family, chance, agreement = zip(*found) if found else [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row, pa.int32())), pa.array(number, pa.int32()), pa.array(family, pa.string()), pa.array(chance, pa.float64()), pa.array(agreement, pa.float64()), pa.array([a >= 0.5 for a in agreement], pa.bool_())],

@@ -6,8 +6,9 @@ way wherever it stands, whatever was inserted before it. A chunk belongs to the
 least id that holds it. In other documents, runs of neighbouring chunks that belong elsewhere are
 removed if they have at least `shortest` words.
 
-Whole chunks are compared, so a passage loses up to a chunk at either end, and one of over 50 words
-is always found. Repeats within one document stay. Texts without such passages stay as they are,
+Whole chunks are compared, so up to a chunk (about six words on average) stays behind at either end of a
+passage. A passage of over 50 words is missed only if fewer than `shortest` of its words lie in whole
+chunks, about once in 500 at 51 words and less for longer ones. Repeats within one document stay. Texts without such passages stay as they are,
 to the character; null and empty texts too.
 """
 
@@ -98,20 +99,23 @@ def cut(text: str, runs: list[tuple[int, int]]) -> str:
 
 
 def remove_repeats(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
-    """Documents with repeated passages cut from `text`, and removed_words int beside their columns."""
+    """Documents with repeated passages cut from `text`, and removed_words int beside their columns. A column
+    of that name, as an earlier run leaves it, is replaced."""
+    docs = docs.drop("removed_words")
+    held = "_spans" + "_" * max(map(len, docs.columns))  # a name that no column has
     spark, made = docs.sparkSession, chunks(docs)
     folder = work_dir(spark, "chunks")
     made.write.parquet(folder)  # read twice below
     found = spark.read.schema(made.schema).parquet(folder)
     owners = found.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner <> last").select("digest", "owner").checkpoint()
     foreign = found.join(owners, "digest").where("doc_id <> owner")
-    spans = foreign.groupBy("doc_id").agg(F.collect_list(F.struct("start", "words")).alias("_spans")).where(F.aggregate("_spans", F.lit(0), lambda n, s: n + s["words"]) >= shortest)
+    spans = foreign.groupBy("doc_id").agg(F.collect_list(F.struct("start", "words")).alias(held)).where(F.aggregate(held, F.lit(0), lambda n, s: n + s["words"]) >= shortest)
     kept = [c for c in docs.columns if c != "text"]
 
     def run(batches):
         for batch in slices(batches):
             out, removed = [], []
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist()):
+            for text, spans in zip(batch.column("text").to_pylist(), batch.column(held).to_pylist()):
                 runs = long_runs([(s["start"], s["words"]) for s in spans or []], shortest)
                 out.append(cut(text, runs) if runs else text)
                 removed.append(sum(b - a for a, b in runs))

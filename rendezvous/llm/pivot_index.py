@@ -42,7 +42,7 @@ def search(embeddings: DataFrame, is_query: Column, k: int = 5, scale: int = 256
     ensure_checkpoint_dir(spark)
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
     usable = embeddings.where(finite("embedding")).select("vec_id", whole.alias("vector")).checkpoint()
-    longest = usable.agg(F.max(F.aggregate("vector", F.lit(0).cast("long"), lambda s, x: s + x * x))).first()[0]
+    longest = usable.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))).first()[0]
     if longest is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
 

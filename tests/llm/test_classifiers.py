@@ -69,3 +69,19 @@ def test_empty_tables(spark):
     for kind in (quality, toxicity):
         assert docs.select(kind.score(docs, kind.fit_model(docs, labels, F.lit(True)))).count() == 0
     assert licences.scan(docs, licences.fit_model(docs)).count() == 0
+
+
+def test_licence_notices_over_several_lines(spark):
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    apache = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License."""
+    marked = lambda notice, mark: "\n".join(mark + line for line in notice.split("\n"))
+    texts = {0: gpl, 1: marked(gpl, "# "), 2: "/*\n" + marked(gpl, " * ") + "\n */", 3: marked(apache, "// "), 4: marked(apache, "-- ")}
+    texts = {i: f"{sentence()}\n\n{t}\n\n{sentence()}" for i, t in texts.items()} | {i: "\n".join(sentence() for _ in range(30)) for i in range(10, 200)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {(r.doc_id, r.family) for r in licences.scan(docs, licences.fit_model(docs)).collect() if r.confirmed}
+    assert {d for d, _ in found} == {0, 1, 2, 3, 4}
+    assert all(any(d == i and name in family for d, family in found) for i, name in enumerate(["GPL"] * 3 + ["Apache"] * 2))

@@ -91,6 +91,15 @@ def test_repeated_passages_stay_in_one_document_alone(spark):
             assert found[i].text.startswith(own[0]) and found[i].text.endswith(own[2])
 
 
+def test_passages_of_a_table_with_clashing_columns(spark):
+    shared = " ".join(words(60))
+    docs = spark.createDataFrame([(i, f"{' '.join(words(30))} {shared}", 9, "x") for i in range(3)], "doc_id long, text string, removed_words int, _spans string")
+    once = passages.remove_repeats(docs)
+    assert once.columns == ["doc_id", "text", "_spans", "removed_words"]
+    assert [r.removed_words > 40 for r in once.orderBy("doc_id").collect()] == [False, True, True]
+    assert {r.removed_words for r in passages.remove_repeats(once).collect()} == {0}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.group(none).count() == 0
