@@ -3,13 +3,14 @@
 A gear hash rolls over each text's words, and a chunk ends where the hash is the smallest of its
 neighbourhood. Ends depend on a few words around them alone, so the same passage is cut the same
 way wherever it stands, whatever was inserted before it. A chunk belongs to the document with the
-least id that holds it. In other documents, runs of neighbouring chunks that belong elsewhere are
-removed if they have at least `shortest` words.
-
-Whole chunks are compared, so up to a chunk (about six words on average) stays behind at either end of a
-passage. A passage of over 50 words is missed only if fewer than `shortest` of its words lie in whole
-chunks, about once in 500 at 51 words and less for longer ones. Repeats within one document stay. Texts without such passages stay as they are,
-to the character; null and empty texts too.
+least id that holds it. In other documents, neighbouring chunks that belong elsewhere are a match,
+which is then extended word by word against the documents that its outermost chunks belong to.
+Matches of at least `shortest` words are removed.
+
+A match starts from `ANCHOR` words in whole chunks. Chunks have about six words, so longer passages are
+as good as always found. Words are compared without case. Repeats within one document stay. Texts without
+such passages stay as they are, to the character; null and empty texts and rows without an id too. Rows
+that share an id are cut each by their own text.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ from ..session import work_dir
 from .shingles import mix, word_hashes
 from .worker import slices, texts
 
-SHORTEST = 24
+SHORTEST = 50
+ANCHOR = 12  # words in whole chunks from which a match is extended
+AROUND = 4  # chunks beyond a match in which its passage can end: up to two differ at its edge, others can belong elsewhere
 REACH = 3  # words on either side among which a chunk's end has the smallest hash
 _WORD = re.compile(r"\S+")
 
@@ -55,7 +58,8 @@ def digests(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def chunks(docs: DataFrame) -> DataFrame:
-    """(doc_id, text) -> one row per chunk: doc_id, digest, start and words (counted in words)."""
+    """(keys, text) -> one row per chunk: the keys, digest, start and words (counted in words)."""
+    keys = [c for c in docs.columns if c != "text"]
 
     def run(batches):
         for batch in slices(batches, 128):
@@ -69,22 +73,79 @@ def chunks(docs: DataFrame) -> DataFrame:
                 length.append(np.diff([*at, len(words)]))
             row, digest, start, length = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (row, digest, start, length))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row, pa.int32())), pa.array(digest, pa.int64()), pa.array(start, pa.int32()), pa.array(length, pa.int32())],
-                ["doc_id", "digest", "start", "words"],
+                [*(batch.column(c).take(pa.array(row, pa.int32())) for c in keys), pa.array(digest, pa.int64()), pa.array(start, pa.int32()), pa.array(length, pa.int32())],
+                [*keys, "digest", "start", "words"],
             )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, digest long, start int, words int")
+    return docs.mapInArrow(run, f"{_fields(docs, keys)}, digest long, start int, words int")
+
+
+def _fields(table: DataFrame, names: list[str]) -> str:
+    return ", ".join(f"`{c}` {table.schema[c].dataType.simpleString()}" for c in names)
 
 
-def long_runs(spans: list[tuple[int, int]], shortest: int) -> list[tuple[int, int]]:
-    """Join spans (start, words) that follow each other; keep the long ones as (start, end)."""
+def match_edges(chunks: list[dict]) -> list[tuple]:
+    """Chunks of one text that belong elsewhere -> (start, end, owner, digest, at, forward) for each way to extend a match.
+
+    The match is words start to end. From word `at` it goes on, forwards or backwards, as far as the text
+    of `owner` does beside the chunk `digest`. The outermost chunks of a match can have different owners.
+    """
+    matches: list[list[dict]] = []
+    for c in sorted(chunks, key=lambda c: c["start"]):
+        if matches and matches[-1][-1]["start"] + matches[-1][-1]["words"] == c["start"]:
+            matches[-1].append(c)
+        else:
+            matches.append([c])
+    edges = []
+    for match in matches:
+        start, end = match[0]["start"], match[-1]["start"] + match[-1]["words"]
+        if end - start >= ANCHOR:
+            first = {c["owner"]: c for c in reversed(match[:AROUND])}
+            last = {c["owner"]: c for c in match[-AROUND:]}
+            edges += [(start, end, owner, c["digest"], c["start"], False) for owner, c in first.items()]
+            edges += [(start, end, owner, c["digest"], c["start"] + c["words"], True) for owner, c in last.items()]
+    return edges
+
+
+def neighbourhoods(text: str, wanted: list[int]) -> list[tuple[int, bytes, bytes]]:
+    """Word hashes before and after each wanted chunk of a text, nearest first. Of equal chunks, the first counts."""
+    words = word_hashes(text)
+    starts = chunk_starts(words)
+    bounds, place = [*starts.tolist(), len(words)], {}
+    for k, digest in enumerate(digests(words, starts).tolist()):
+        place.setdefault(digest, k)
+    found = []
+    for digest in wanted:
+        if (k := place.get(digest)) is not None:
+            before = words[bounds[max(k - AROUND, 0)] : bounds[k]][::-1]
+            after = words[bounds[k + 1] : bounds[min(k + 1 + AROUND, len(starts))]]
+            found.append((digest, before.tobytes(), after.tobytes()))
+    return found
+
+
+def _equal_words(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words both begin with."""
+    n = min(len(a), len(b))
+    differ = np.flatnonzero(a[:n] != b[:n])
+    return int(differ[0]) if len(differ) else n
+
+
+def extended(text: str, edges: list[dict], shortest: int) -> list[tuple[int, int]]:
+    """Matches (start, end) extended at their edges; those that then meet are joined, and the long ones returned."""
+    words, spans = word_hashes(text), []
+    for e in edges:
+        start, end, at, beside = e["start"], e["end"], e["at"], np.frombuffer(e["beside"] or b"", np.uint64)
+        if e["forward"]:
+            end = max(end, at + _equal_words(words[at:], beside))
+        else:
+            start = min(start, at - _equal_words(words[:at][::-1], beside))
+        spans.append((start, end))
     joined: list[list[int]] = []
-    for start, words in sorted(spans):
-        if joined and joined[-1][1] == start:
-            joined[-1][1] = start + words
+    for start, end in sorted(spans):
+        if joined and start <= joined[-1][1]:
+            joined[-1][1] = max(end, joined[-1][1])
         else:
-            joined.append([start, start + words])
+            joined.append([start, end])
     return [(a, b) for a, b in joined if b - a >= shortest]
 
 
@@ -98,28 +159,72 @@ def cut(text: str, runs: list[tuple[int, int]]) -> str:
     return "".join([*kept, text[behind:]])
 
 
+def _edges(foreign: DataFrame) -> DataFrame:
+    """Chunks that belong elsewhere -> one row per edge of a match, see match_edges."""
+    names = ["start", "end", "owner", "digest", "at", "forward"]
+    types = [pa.int32(), pa.int32(), None, pa.int64(), pa.int32(), pa.bool_()]
+    by_text = foreign.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "words", "owner", "digest")).alias("chunks"), F.sum("words").alias("n"))
+
+    def run(batches):
+        for batch in slices(batches):
+            row, edges = [], []
+            for i, held in enumerate(batch.column("chunks").to_pylist()):
+                found = match_edges(held)
+                row += [i] * len(found)
+                edges += found
+            keys = [batch.column(c).take(pa.array(row, pa.int32())) for c in ("doc_id", "version")]
+            values = [pa.array(list(x), t or keys[0].type) for x, t in zip(zip(*edges) if edges else [()] * 6, types)]
+            yield pa.RecordBatch.from_arrays([*keys, *values], ["doc_id", "version", *names])
+
+    kind = foreign.schema["doc_id"].dataType.simpleString()
+    return by_text.where(F.col("n") >= ANCHOR).drop("n").mapInArrow(run, f"doc_id {kind}, version int, start int, end int, owner {kind}, digest long, at int, forward boolean")
+
+
+def _beside(docs: DataFrame, edges: DataFrame) -> DataFrame:
+    """What stands before and after the chunks at which matches can be extended: owner, digest, before, after."""
+    wanted = edges.groupBy("owner").agg(F.collect_set("digest").alias("wanted"))
+    asked = docs.select(F.col("doc_id").alias("owner"), "text").join(wanted, "owner")
+
+    def run(batches):
+        for batch in slices(batches):
+            row, found = [], []
+            for i, (text, digests) in enumerate(zip(texts(batch), batch.column("wanted").to_pylist())):
+                here = neighbourhoods(text, digests)
+                row += [i] * len(here)
+                found += here
+            digest, before, after = zip(*found) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("owner").take(pa.array(row, pa.int32())), pa.array(digest, pa.int64()), pa.array(before, pa.binary()), pa.array(after, pa.binary())], ["owner", "digest", "before", "after"]
+            )
+
+    found = asked.mapInArrow(run, f"{_fields(asked, ['owner'])}, digest long, before binary, after binary")
+    return found.groupBy("owner", "digest").agg(F.min("before").alias("before"), F.min("after").alias("after"))  # one row, if rows share an id
+
+
 def remove_repeats(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     """Documents with repeated passages cut from `text`, and removed_words int beside their columns. A column
     of that name, as an earlier run leaves it, is replaced."""
     docs = docs.drop("removed_words")
-    held = "_spans" + "_" * max(map(len, docs.columns))  # a name that no column has
-    spark, made = docs.sparkSession, chunks(docs)
+    unused = "_" * max(map(len, docs.columns))  # begins names that no column has
+    held, version = f"{unused}edges", f"{unused}version"
+    spark, made = docs.sparkSession, chunks(docs.where("doc_id is not null").select("doc_id", F.hash("text").alias("version"), "text"))
     folder = work_dir(spark, "chunks")
     made.write.parquet(folder)  # read twice below
     found = spark.read.schema(made.schema).parquet(folder)
     owners = found.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner <> last").select("digest", "owner").checkpoint()
-    foreign = found.join(owners, "digest").where("doc_id <> owner")
-    spans = foreign.groupBy("doc_id").agg(F.collect_list(F.struct("start", "words")).alias(held)).where(F.aggregate(held, F.lit(0), lambda n, s: n + s["words"]) >= shortest)
+    edges = _edges(found.join(owners, "digest").where("doc_id <> owner")).checkpoint()
+    beside = edges.join(_beside(docs, edges), ["owner", "digest"], "left").withColumn("beside", F.when(F.col("forward"), F.col("after")).otherwise(F.col("before")))
+    by_text = beside.groupBy(F.col("doc_id"), F.col("version").alias(version)).agg(F.collect_list(F.struct("start", "end", "at", "forward", "beside")).alias(held))
     kept = [c for c in docs.columns if c != "text"]
 
     def run(batches):
         for batch in slices(batches):
             out, removed = [], []
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column(held).to_pylist()):
-                runs = long_runs([(s["start"], s["words"]) for s in spans or []], shortest)
+            for text, edges in zip(batch.column("text").to_pylist(), batch.column(held).to_pylist()):
+                runs = extended(text, edges, shortest) if edges else []
                 out.append(cut(text, runs) if runs else text)
                 removed.append(sum(b - a for a, b in runs))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(out, pa.string()), pa.array(removed, pa.int32())], [*kept, "text", "removed_words"])
 
-    fields = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)
-    return docs.join(spans, "doc_id", "left").mapInArrow(run, f"{fields}, text string, removed_words int").select(*docs.columns, "removed_words")
+    told = docs.withColumn(version, F.hash("text")).join(by_text, ["doc_id", version], "left")
+    return told.mapInArrow(run, f"{_fields(docs, kept)}, text string, removed_words int").select(*docs.columns, "removed_words")

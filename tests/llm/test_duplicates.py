@@ -86,9 +86,38 @@ def test_repeated_passages_stay_in_one_document_alone(spark):
         if i not in (5, 7):
             assert found[i].text == text and found[i].removed_words == 0
         else:
-            assert 40 <= found[i].removed_words <= 60
             own = text.split("\n")
-            assert found[i].text.startswith(own[0]) and found[i].text.endswith(own[2])
+            assert found[i].removed_words == 60 and found[i].text == f"{own[0]}\n{own[2]}"
+
+
+def longest_common_stretches(text, others, shortest):
+    """Words of a text in stretches of at least `shortest` that an earlier text holds, by trying every start."""
+    known = {tuple(o[i : i + shortest]) for o in others for i in range(len(o) - shortest + 1)}
+    inside = {k for i in range(len(text) - shortest + 1) if tuple(text[i : i + shortest]) in known for k in range(i, i + shortest)}
+    return [w for k, w in enumerate(text) if k not in inside]
+
+
+def test_removed_passages_equal_those_of_every_start(spark):
+    chance = random.Random(8)
+    common = [words(6) for _ in range(5)]  # phrases of every text
+    passages_of_all = [sum((words(9) + chance.choice(common) for _ in range(n)), []) for n in (2, 3, 4, 4, 5, 9, 30)]
+    made = []
+    for _ in range(60):
+        text = words(20)
+        for passage in chance.sample(passages_of_all, 2):
+            text += passage + words(chance.randrange(5, 40)) + chance.choice(common) + words(3)
+        made.append(text)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(made)], "doc_id long, text string")
+    found = {r.doc_id: r.text.split() for r in passages.remove_repeats(docs).collect()}
+    differ = [i for i, text in enumerate(made) if found[i] != longest_common_stretches(text, made[:i], passages.SHORTEST)]
+    assert not differ, [(len(found[i]), len(longest_common_stretches(made[i], made[:i], passages.SHORTEST))) for i in differ]
+
+
+def test_rows_that_share_an_id_keep_their_own_words(spark):
+    shared, own = " ".join(words(60)), " ".join(words(90))
+    docs = spark.createDataFrame([(1, shared), (2, shared), (2, shared), (2, own), (2, None), (None, shared)], "doc_id long, text string")
+    found = sorted((r.doc_id or 0, r.text or "", r.removed_words) for r in passages.remove_repeats(docs).collect())
+    assert found == sorted([(0, shared, 0), (1, shared, 0), (2, "", 60), (2, "", 60), (2, own, 0), (2, "", 0)])
 
 
 def test_passages_of_a_table_with_clashing_columns(spark):
