@@ -180,24 +180,26 @@ def _edges(foreign: DataFrame) -> DataFrame:
     return by_text.where(F.col("n") >= ANCHOR).drop("n").mapInArrow(run, f"doc_id {kind}, version int, start int, end int, owner {kind}, digest long, at int, forward boolean")
 
 
-def _beside(docs: DataFrame, edges: DataFrame) -> DataFrame:
-    """What stands before and after the chunks at which matches can be extended: owner, digest, before, after."""
-    wanted = edges.groupBy("owner").agg(F.collect_set("digest").alias("wanted"))
-    asked = docs.select(F.col("doc_id").alias("owner"), "text").join(wanted, "owner")
+def _beside(docs: DataFrame, edges: DataFrame, held: str) -> DataFrame:
+    """What stands before and after the chunks at which matches can be extended: owner, digest, before, after.
+
+    All columns of `docs` are kept up to the function, so that its shuffle is the one of the last join as well."""
+    wanted = edges.groupBy(F.col("owner").alias("doc_id")).agg(F.collect_set("digest").alias(held))
+    asked = docs.join(wanted, "doc_id")
 
     def run(batches):
         for batch in slices(batches):
             row, found = [], []
-            for i, (text, digests) in enumerate(zip(texts(batch), batch.column("wanted").to_pylist())):
+            for i, (text, digests) in enumerate(zip(texts(batch), batch.column(held).to_pylist())):
                 here = neighbourhoods(text, digests)
                 row += [i] * len(here)
                 found += here
             digest, before, after = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("owner").take(pa.array(row, pa.int32())), pa.array(digest, pa.int64()), pa.array(before, pa.binary()), pa.array(after, pa.binary())], ["owner", "digest", "before", "after"]
+                [batch.column("doc_id").take(pa.array(row, pa.int32())), pa.array(digest, pa.int64()), pa.array(before, pa.binary()), pa.array(after, pa.binary())], ["owner", "digest", "before", "after"]
             )
 
-    found = asked.mapInArrow(run, f"{_fields(asked, ['owner'])}, digest long, before binary, after binary")
+    found = asked.mapInArrow(run, f"owner {docs.schema['doc_id'].dataType.simpleString()}, digest long, before binary, after binary")
     return found.groupBy("owner", "digest").agg(F.min("before").alias("before"), F.min("after").alias("after"))  # one row, if rows share an id
 
 
@@ -207,24 +209,26 @@ def remove_repeats(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
     docs = docs.drop("removed_words")
     unused = "_" * max(map(len, docs.columns))  # begins names that no column has
     held, version = f"{unused}edges", f"{unused}version"
-    spark, made = docs.sparkSession, chunks(docs.where("doc_id is not null").select("doc_id", F.hash("text").alias("version"), "text"))
+    named = docs.where("doc_id is not null").withColumn(version, F.hash("text"))
+    spark, made = docs.sparkSession, chunks(named.select("doc_id", F.col(version).alias("version"), "text"))
     folder = work_dir(spark, "chunks")
     made.write.parquet(folder)  # read twice below
     found = spark.read.schema(made.schema).parquet(folder)
     owners = found.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner <> last").select("digest", "owner").checkpoint()
     edges = _edges(found.join(owners, "digest").where("doc_id <> owner")).checkpoint()
-    beside = edges.join(_beside(docs, edges), ["owner", "digest"], "left").withColumn("beside", F.when(F.col("forward"), F.col("after")).otherwise(F.col("before")))
-    by_text = beside.groupBy(F.col("doc_id"), F.col("version").alias(version)).agg(F.collect_list(F.struct("start", "end", "at", "forward", "beside")).alias(held))
+    beside = edges.join(_beside(named, edges, held), ["owner", "digest"], "left").withColumn("beside", F.when(F.col("forward"), F.col("after")).otherwise(F.col("before")))
+    by_id = beside.groupBy("doc_id").agg(F.collect_list(F.struct("version", "start", "end", "at", "forward", "beside")).alias(held))
     kept = [c for c in docs.columns if c != "text"]
 
     def run(batches):
         for batch in slices(batches):
             out, removed = [], []
-            for text, edges in zip(batch.column("text").to_pylist(), batch.column(held).to_pylist()):
+            for text, own, edges in zip(*(batch.column(c).to_pylist() for c in ("text", version, held))):
+                edges = [e for e in edges or [] if e["version"] == own]
                 runs = extended(text, edges, shortest) if edges else []
                 out.append(cut(text, runs) if runs else text)
                 removed.append(sum(b - a for a, b in runs))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(out, pa.string()), pa.array(removed, pa.int32())], [*kept, "text", "removed_words"])
 
-    told = docs.withColumn(version, F.hash("text")).join(by_text, ["doc_id", version], "left")
-    return told.mapInArrow(run, f"{_fields(docs, kept)}, text string, removed_words int").select(*docs.columns, "removed_words")
+    done = named.join(by_id, "doc_id", "left").mapInArrow(run, f"{_fields(docs, kept)}, text string, removed_words int")
+    return done.select(*docs.columns, "removed_words").union(docs.where("doc_id is null").withColumn("removed_words", F.lit(0)))
