@@ -1,7 +1,12 @@
 """The job plans stay on the JVM and never pair rows blindly."""
 
+import datetime as dt
 import os
+import random
 
+from pyspark.sql import functions as F
+
+from rendezvous.operators import track_stats, tracks
 from rendezvous.plans import runs
 
 
@@ -22,3 +27,18 @@ def test_scan_prunes_columns_and_pushes_dates(spark, data_dir):
     plan = _plan(df)
     assert "PushedFilters" in plan and "timestamp" in plan
     assert "ingest_time" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_fixes_are_read_and_sorted_once(spark):
+    # Made-up reports: instants with one to six reports, some of them without a course or speed.
+    chance, start = random.Random(4), dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [
+        (s, start + dt.timedelta(minutes=97 * i), chance.random(), chance.random(), chance.choice([None, 5.0, 7.5]), chance.choice([None, 20.0, 350.0]))
+        for s in ("a", "b", None) for i in range(40) for _ in range(chance.choice([1, 2, 3, 6]))
+    ]
+    fixes = spark.createDataFrame(rows, "id string, timestamp timestamp, lat double, lon double, speed double, course double")
+    gaps = _plan(track_stats.track_gaps(tracks.clean_fixes(fixes)))
+    assert gaps.count("Exchange ") == 1 and gaps.count("Sort ") == 1 and "Aggregate" not in gaps
+    plain = fixes.groupBy("id", "timestamp").agg(*(F.median(c).alias(c) for c in ("lat", "lon", "speed")))
+    found = tracks.dedupe_fixes(fixes).select("id", "timestamp", "lat", "lon", "speed")
+    assert sorted(map(str, found.collect())) == sorted(map(str, plain.collect()))
