@@ -42,3 +42,10 @@ def test_fixes_are_read_and_sorted_once(spark):
     plain = fixes.groupBy("id", "timestamp").agg(*(F.median(c).alias(c) for c in ("lat", "lon", "speed")))
     found = tracks.dedupe_fixes(fixes).select("id", "timestamp", "lat", "lon", "speed")
     assert sorted(map(str, found.collect())) == sorted(map(str, plain.collect()))
+
+
+def test_neighbour_lists_resample_once(spark, data_dir):
+    # Both sides come from the stored table of numbered rows, not from the messages again.
+    sf_dir = os.path.join(data_dir, "sf0.001")
+    for df in (runs.neighbor_counts(spark, sf_dir), runs.annotate_adjacency(spark, sf_dir)):
+        assert "FileScan" not in _plan(df)
