@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rendezvous.operators import track_stats, tracks
 from rendezvous.plans import runs
+from rendezvous.session import configure
 
 
 def _plan(df) -> str:
@@ -49,3 +50,11 @@ def test_neighbour_lists_resample_once(spark, data_dir):
     sf_dir = os.path.join(data_dir, "sf0.001")
     for df in (runs.neighbor_counts(spark, sf_dir), runs.annotate_adjacency(spark, sf_dir)):
         assert "FileScan" not in _plan(df)
+
+
+def test_tasks_are_small_unless_the_session_names_a_size(spark):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    assert configure(spark.newSession()).conf.get(name) == "16m"
+    named = spark.newSession()
+    named.conf.set(name, "8m")
+    assert configure(named).conf.get(name) == "8m"
