@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rendezvous import schemas
 from rendezvous.functions.geo import gridcode_normalized, gridcode_raw, haversine_km
-from rendezvous.operators import masks, merging, tracks
+from rendezvous.operators import masks, merging, proximity, tracks
 from rendezvous.operators.proximity import proximity_pairs
 from rendezvous.operators.validation import SchemaMismatch, validate_schema
 from rendezvous.sources import raw_store
@@ -41,6 +41,23 @@ def test_blocked_join_equals_brute_force(spark, centre):
     assert all((b, a) in got for a, b in got)
 
 
+def test_few_copies_of_a_row_enter_the_neighbour_join(spark, monkeypatch):
+    # Made-up vessels: 300 far apart, and 30 at one anchor, whose cube counts as crowded here.
+    rnd = random.Random(5)
+    spread = [(f"s{i}", T0, rnd.uniform(-80, 80), rnd.uniform(-180, 180)) for i in range(300)]
+    anchored = [(f"a{i}", T0, 10.0 + rnd.uniform(0, 0.006), 20.0 + rnd.uniform(0, 0.006)) for i in range(30)]
+    df = spark.createDataFrame(spread + anchored, "id string, timestamp timestamp, lat double, lon double")
+    monkeypatch.setattr(proximity, "CROWDED", 10)
+    pairs = proximity_pairs(df, 0.5)
+    got = [(r.id_1, r.id_2) for r in pairs.collect()]
+    assert sorted(got) == sorted((a[0], b[0]) for a in anchored for b in anchored if a[0] != b[0] and _hav(a[2:4], b[2:4]) <= 0.5)
+    join = pairs._jdf.queryExecution().optimizedPlan()
+    while "Join" not in join.nodeName():
+        join = join.children().head()
+    sides = [spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, join.children().apply(i)).count() for i in (0, 1)]
+    assert sum(sides) < 6 * len(spread) + 16 * len(anchored)
+
+
 def test_haversine_symmetric(spark):
     df = spark.createDataFrame([(10.0, 179.9, 10.001, -179.9)], "a double, b double, c double, d double")
     r = df.select(haversine_km("a", "b", "c", "d").alias("x"), haversine_km("c", "d", "a", "b").alias("y")).first()
