@@ -7,7 +7,9 @@ import duckdb
 import pytest
 
 from rendezvous.plans import reference_sql
+from rendezvous.schemas import POSITIONS
 from rendezvous.streaming import runs
+from rendezvous.streaming.day_close import DayClosingStream
 from rendezvous.streaming.lateness import flag_late
 from tests.oracle_compare import compare
 
@@ -52,3 +54,17 @@ def test_day_closes_at_the_watermark(spark):
     prior = int(at(2, 2).timestamp() * 1_000_000)
     assert {r.msg_id for r in flag_late(batch, prior).where("late").collect()} == {1, 3, 4}
     assert flag_late(batch, prior - 1).where("late").count() == 1
+
+
+def test_a_batch_takes_few_jobs(spark, scratch):
+    # Made-up messages of two days; the second day's close the first.
+    t = dt.datetime(2024, 3, 1, 12, tzinfo=dt.timezone.utc)
+    rows = [("m", "s", "1", t + dt.timedelta(hours=h), 1.0, 1.0, 1.0, 1.0, t + dt.timedelta(hours=h)) for h in (0, 1, 20)]
+    closed = []
+    stream = DayClosingStream(spark, f"{scratch}/state", on_close=lambda day, found: closed.append(day))
+    stream.process(spark.createDataFrame(rows, POSITIONS), 0)
+    spark.sparkContext.setJobGroup("one-batch", "one batch")
+    stream.process(spark.createDataFrame(rows[2:], POSITIONS), 1)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert closed == [t.date()] and stream.state() == (1, int(rows[2][3].timestamp() * 1_000_000))
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("one-batch")) <= 16
