@@ -58,3 +58,16 @@ def test_tasks_are_small_unless_the_session_names_a_size(spark):
     named = spark.newSession()
     named.conf.set(name, "8m")
     assert configure(named).conf.get(name) == "8m"
+
+
+def test_more_rows_make_more_tasks_not_larger_ones(spark):
+    few = spark.newSession()
+    few.conf.set("spark.sql.shuffle.partitions", "2")
+    few.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    few.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    assert configure(few).conf.get("spark.sql.files.maxPartitionBytes") == "32m"
+    fixes = few.range(20_000).select(
+        (F.col("id") % 500).cast("string").alias("id"), F.timestamp_seconds(1709251200 + F.col("id")).alias("timestamp"),
+        *(F.rand(i).alias(c) for i, c in enumerate(("lat", "lon", "speed", "course"))),
+    )
+    assert tracks.clean_fixes(fixes).rdd.getNumPartitions() > 20
